@@ -133,7 +133,7 @@ def sheet_date(num: Column, ts: Column, text: Column, near: dt.date) -> Column:
     dm = F.regexp_extract(t, r"^(\d{1,2})-([A-Za-z]{3})$", 0)
     near_lit = F.lit(near)
     candidates = [
-        F.try_to_date(F.concat(F.initcap(dm), F.lit(f"-{y}")), F.lit("d-MMM-yyyy"))
+        F.try_to_date(F.concat(F.initcap(dm), F.lit(f"-{y}")), "d-MMM-yyyy")
         for y in (near.year - 1, near.year, near.year + 1)
     ]
     nearest = None
@@ -143,6 +143,6 @@ def sheet_date(num: Column, ts: Column, text: Column, near: dt.date) -> Column:
             c,
         ).otherwise(nearest)
     from_dm = F.when(dm != "", nearest)
-    slash = F.when(t.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(t, F.lit("d/M/yyyy")))
-    iso = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    slash = F.when(t.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(t, "d/M/yyyy"))
+    iso = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
     return F.coalesce(serial, F.to_date(ts), from_dm, slash, iso)
