@@ -94,7 +94,11 @@ def write_version(df: DataFrame, root: str, version: str | None = None) -> str:
 
 
 def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed version of a versioned table."""
-    versions = spark.read.parquet(root).select("version").distinct()
-    newest = versions.agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{root}/version={newest}")
+    """The newest committed version of a versioned table (listing only, no data scan)."""
+    from tillroll.sources.snapshots import exists, list_dirs
+
+    versions = [d.split("=", 1)[1] for d in list_dirs(spark, root) if d.startswith("version=")]
+    done = [v for v in versions if exists(spark, f"{root}/version={v}/_SUCCESS")]
+    if not done:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return spark.read.parquet(f"{root}/version={max(done)}")
