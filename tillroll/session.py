@@ -39,16 +39,17 @@ def build_session(app: str = "tillroll", cores: int | str = "*", shuffle_partiti
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; a local session without one gets a temporary folder."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(_CHECKPOINT_KEY, None)
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="tillroll-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(_CHECKPOINT_KEY, root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
