@@ -185,7 +185,11 @@ def repair_partitions(spark: SparkSession, store_path: str, source: DataFrame, s
 
     Returns the file check with a ``repaired`` flag for days rewritten in this run.
     """
-    check = check_store_files(spark, store_path).cache()
+    from tillroll.session import checkpoint_root
+
+    checkpoint_root(spark)
+    # Materialise the check before rewriting any day, so the report shows the files as found.
+    check = check_store_files(spark, store_path).checkpoint(eager=True)
     bad_days = check.where(~F.col("readable")).select(PARTITION).distinct()
     if bad_days.limit(1).count() > 0:
         fresh = with_partition_day(source.select(*[F.col(f.name).cast(f.dataType) for f in schema]), date_col)
