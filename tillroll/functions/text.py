@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 # Java regex class for every character Python's str.strip() treats as white space.
 WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
-_EDGE_WS = rf"^{WS}+|{WS}+$"
+# The same characters as a plain set, for Spark's character-set trim.
+WS_CHARS = "".join(c for c in map(chr, range(0x110000)) if c.isspace())
 
 
 def col_of(c: Column | str) -> Column:
@@ -22,7 +23,7 @@ def col_of(c: Column | str) -> Column:
 
 def utrim(c: Column | str) -> Column:
     """Trim Unicode white space (tab, full-width space, ...) at both ends."""
-    return F.regexp_replace(col_of(c), _EDGE_WS, "")
+    return F.trim(col_of(c), F.lit(WS_CHARS))
 
 
 def upper_trim(c: Column | str) -> Column:

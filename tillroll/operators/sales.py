@@ -83,7 +83,11 @@ def drop_cancelled_items(clean: DataFrame, cancels: DataFrame) -> DataFrame:
 
 
 def clean_payments(raw: DataFrame) -> DataFrame:
-    """Payments trimmed, NULL amounts 0, dated, repeated rows once, with canonical type."""
+    """Payments trimmed, NULL amounts 0, dated, repeated rows once, with canonical type.
+
+    Partitioned on RK like the clean lines, so joins to receipts and per-receipt windows
+    over payments need no further shuffle.
+    """
     return (
         raw.where(F.col("c_date").isNotNull())
         .select(
@@ -95,6 +99,7 @@ def clean_payments(raw: DataFrame) -> DataFrame:
             F.coalesce("tender_amt", F.lit(0.0)).alias("tender_amt"),
             F.col("c_date"),
         )
+        .repartition(*RK)
         .dropDuplicates()
         .withColumn("payment_type", canonical_payment("payment_name"))
     )
