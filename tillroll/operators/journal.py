@@ -426,13 +426,23 @@ def journal_profile(receipts: DataFrame) -> DataFrame:
 
 
 class JournalParse:
-    """All stages of one journal parse, built lazily from the raw tables."""
+    """All stages of one journal parse, built lazily from the raw tables.
 
-    def __init__(self, rows: DataFrame, stock: DataFrame, outlets: DataFrame):
+    With ``stage_dir`` the classified rows and receipt headers, which every later stage
+    reads, are written there once, so a load that writes several tables does not
+    segment the journal again for each of them.
+    """
+
+    def __init__(self, rows: DataFrame, stock: DataFrame, outlets: DataFrame, stage_dir: str | None = None):
         self.rows = rows
         self.segments = segment_receipts(rows)
         self.headers = receipt_headers(rows, self.segments, outlets)
         self.classes = classify_rows(self.segments)
+        if stage_dir:
+            from tillroll.sources.sinks import materialize
+
+            self.headers = materialize(self.headers, f"{stage_dir}/headers")
+            self.classes = materialize(self.classes, f"{stage_dir}/classes")
         self.stock = stock_master_clean(stock)
         self.lines = journal_lines(self.classes, self.headers, self.stock)
         self.prorated = prorate_discounts(self.lines)

@@ -18,11 +18,12 @@ from tillroll.sources.tables import read_table
 JOURNAL_TABLES = ["receipts", "lines", "payments"]
 
 
-def parse(spark: SparkSession, data_dir: str) -> jr.JournalParse:
+def parse(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> jr.JournalParse:
     return jr.JournalParse(
         read_table(spark, data_dir, "journal_rows"),
         read_table(spark, data_dir, "stock_master"),
         read_table(spark, data_dir, "outlets"),
+        stage_dir,
     )
 
 
@@ -117,7 +118,7 @@ def write_journal(p: jr.JournalParse, root: str, snapshot_id: str | None = None)
 def journal_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Parse the journal, store the three tables as a new snapshot and return its receipts."""
     root = root or work_dir(spark, "journal", fresh=True)
-    write_journal(parse(spark, data_dir), root)
+    write_journal(parse(spark, data_dir, work_dir(spark, "intermediate", fresh=True)), root)
     _, tables = snapshots.latest_snapshot(spark, root, JOURNAL_TABLES)
     return tables["receipts"]
 
@@ -128,7 +129,7 @@ def latest_journal_snapshot(spark: SparkSession, data_dir: str, root: str | None
     Returns the receipts of that snapshot with its id.
     """
     root = root or work_dir(spark, "journal", fresh=True)
-    p = parse(spark, data_dir)
+    p = parse(spark, data_dir, work_dir(spark, "intermediate", fresh=True))
     write_journal(p, root, "2024-01-01T000000000000")
     write_journal(p, root, "2024-02-01T000000000000")
     sid, tables = snapshots.latest_snapshot(spark, root, JOURNAL_TABLES)

@@ -164,8 +164,11 @@ def sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _payment_daily(kept: DataFrame, payments: DataFrame) -> DataFrame:
-    totals = rc.receipt_totals(kept)
-    alloc = al.tender_allocation(rc.receipt_payments(totals, payments))
+    """Daily payment report; receipt totals and the tender allocation feed several branches, so
+    they are written once to the shared folder and read back instead of being recomputed."""
+    stage = work_dir(kept.sparkSession, "intermediate", fresh=True)
+    totals = sinks.materialize(rc.receipt_totals(kept), f"{stage}/receipt_totals")
+    alloc = sinks.materialize(al.tender_allocation(rc.receipt_payments(totals, payments)), f"{stage}/tender_allocation")
     return rp.payment_daily(alloc, totals)
 
 
