@@ -170,3 +170,20 @@ def test_journal_discount_and_service_proration(spark):
     assert round(out["A"].item_sub_total, 6) == 59.4 and round(out["B"].item_sub_total, 6) == 36.0
     assert round(out["A"].sub_total, 6) == 65.4 and round(out["B"].sub_total, 6) == 40.0
     assert out["D"].pro_disc_amt == 10.0
+
+
+def test_search_modes_and_presets(spark):
+    from tillroll.functions.calendar import date_preset
+
+    df = spark.createDataFrame([("Spicy Ramen", "VISA"), ("Ramen, spicy!", "CASH")], "item string, pay string")
+    assert sl.search_rows(df, "ramen spicy").count() == 2
+    assert sl.search_rows(df, "spicy ramen", mode="phrase").count() == 1
+    assert sl.search_rows(df, "ramen spicy cash", mode="loose").count() == 1
+    assert date_preset("last_month", dt.date(2024, 3, 8)) == (dt.date(2024, 2, 1), dt.date(2024, 2, 29))
+    assert date_preset("last_n_days", dt.date(2024, 3, 8), 7) == (dt.date(2024, 3, 2), dt.date(2024, 3, 8))
+
+
+def test_report_sort_reads_display_numbers(spark):
+    df = spark.createDataFrame([("a", "$ 1,234"), ("b", "$ 99"), ("c", "$ 1,000.5")], "outlet string, sales string")
+    out = [(r.position, r.outlet) for r in rp.sort_report(df, "sales", ascending=False).collect()]
+    assert sorted(out) == [(1, "a"), (2, "c"), (3, "b")]

@@ -146,3 +146,37 @@ def sheet_date(num: Column, ts: Column, text: Column, near: dt.date) -> Column:
     slash = F.when(t.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(t, "d/M/yyyy"))
     iso = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
     return F.coalesce(serial, F.to_date(ts), from_dm, slash, iso)
+
+
+def date_preset(name: str, as_of: dt.date, days: int | None = None) -> tuple[dt.date, dt.date]:
+    """Date range of a filter preset relative to ``as_of`` (a parameter, never the clock).
+
+    Presets: 'today', 'yesterday', 'last_n_days' (``days`` up to as_of), 'this_month',
+    'last_month', 'this_year', 'last_year', 'month_to_date'.
+    """
+    if name == "today":
+        return as_of, as_of
+    if name == "yesterday":
+        y = as_of - dt.timedelta(days=1)
+        return y, y
+    if name == "last_n_days":
+        return as_of - dt.timedelta(days=(days or 7) - 1), as_of
+    first = as_of.replace(day=1)
+    if name == "month_to_date":
+        return first, as_of
+    if name == "this_month":
+        nxt = (first + dt.timedelta(days=32)).replace(day=1)
+        return first, nxt - dt.timedelta(days=1)
+    if name == "last_month":
+        end = first - dt.timedelta(days=1)
+        return end.replace(day=1), end
+    if name == "this_year":
+        return dt.date(as_of.year, 1, 1), dt.date(as_of.year, 12, 31)
+    if name == "last_year":
+        return dt.date(as_of.year - 1, 1, 1), dt.date(as_of.year - 1, 12, 31)
+    raise ValueError(f"unknown preset {name!r}")
+
+
+def ordered_bounds(lo: dt.date, hi: dt.date) -> tuple[dt.date, dt.date]:
+    """Reversed bounds swap."""
+    return (hi, lo) if lo > hi else (lo, hi)

@@ -34,3 +34,25 @@ def rnd(c: Column | str, digits: int = 2) -> Column:
 def ratio(num: Column, den: Column) -> Column:
     """100 * num / den, 0 unless the denominator is positive."""
     return F.when(den > 0, F.lit(100.0) * num.cast("double") / den.cast("double")).otherwise(F.lit(0.0))
+
+
+def format_measure(c: Column | str, kind: str) -> Column:
+    """Display text: 'percent' gives '12.34%', 'money' gives '$ 1,234.5', 'count' gives '1,234'."""
+    c = col_of(c)
+    if kind == "percent":
+        return F.concat(F.format_number(c, 2), F.lit("%"))
+    if kind == "money":
+        return F.concat(F.lit("$ "), F.format_number(c, 1))
+    if kind == "count":
+        return F.format_number(c, 0)
+    raise ValueError(f"unknown kind {kind!r}")
+
+
+def parse_display_number(c: Column | str) -> Column:
+    """Read display text such as '$ 1,234.5' or '12.34%' back as a number (NULL if not one)."""
+    return F.regexp_replace(col_of(c), r"[$,%\s]", "").try_cast("double")
+
+
+def parse_percent(c: Column | str) -> Column:
+    """Percent text ('12.34%') as a fraction (0.1234)."""
+    return parse_display_number(c) / F.lit(100.0)

@@ -88,6 +88,19 @@ def brand_of(source: Column | str, rules=BRAND_RULES, other: str = OTHER_BRAND)
     return expr.otherwise(F.lit(other))
 
 
+# Brand of a journal store by the first digit of its store code.
+CODE_BRANDS: dict[str, str] = {"1": "Dine-In"}
+
+
+def brand_of_code(code: Column | str, rules=CODE_BRANDS, other: str = OTHER_BRAND) -> Column:
+    """Brand from the first digit of a store code, else 'Other'."""
+    first = F.substring(col_of(code), 1, 1)
+    expr = F.lit(other)
+    for digit, brand in rules.items():
+        expr = F.when(first == digit, F.lit(brand)).otherwise(expr)
+    return expr
+
+
 def _source_flag(source: Column, attr: str, value) -> Column:
     hits = [s for s, r in SOURCE_RULES.items() if getattr(r, attr) == value]
     return source.isin(hits) if hits else F.lit(False)

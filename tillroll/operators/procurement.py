@@ -159,9 +159,27 @@ def supplier_outlet_map(sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
 AMENDMENT_FILL = "FFFFFF00"
 
 
-def amended_sheets(cells: DataFrame) -> DataFrame:
-    """Visible order sheets with any cell filled pure yellow."""
-    y = order_forms(cells).where(upper_trim("fill") == AMENDMENT_FILL)
+# Other yellow shades that the loose mode also takes as amendment marks.
+LOOSE_FILLS = ("FFFFFF00", "FFFFFF66", "FFFFC000", "FFFFFF99", "FFFFEB9C")
+
+
+def _is_yellowish(fill: F.Column) -> F.Column:
+    """R and G above 200 and B below 100 in an ARGB colour."""
+    hexs = F.substring(fill, 3, 6)
+    ch = lambda i: F.conv(F.substring(hexs, i, 2), 16, 10).cast("int")
+    return F.coalesce((F.length(fill) == 8) & (ch(1) > 200) & (ch(3) > 200) & (ch(5) < 100), F.lit(False))
+
+
+def amended_sheets(cells: DataFrame, mode: str = "strict") -> DataFrame:
+    """Visible order sheets with amendment marks: any cell filled pure yellow ('strict'), or
+    ('loose') a quantity cell (columns F-L) in a listed yellow shade or a yellowish colour."""
+    fill = upper_trim("fill")
+    if mode == "loose":
+        lo, hi = DAY_COLUMNS
+        cond = F.col("col_no").between(lo, hi) & (fill.isin(*LOOSE_FILLS) | _is_yellowish(fill))
+    else:
+        cond = fill == AMENDMENT_FILL
+    y = order_forms(cells).where(cond)
     return _sheet_cols(y.groupBy(*SHEET).agg(F.count(F.lit(1)).alias("yellow_cells"))).select(
         "file", "sheet", "outlet", "supplier", "yellow_cells"
     )

@@ -421,6 +421,19 @@ def order_payment_report(report: DataFrame) -> DataFrame:
     return with_positions(report, order)
 
 
+def sort_report(report: DataFrame, column: str, ascending: bool = True) -> DataFrame:
+    """Stable sort on any column, reading display text such as '$ 1,234' as a number; the
+    default display order breaks ties, and the result carries an explicit position."""
+    from tillroll.functions.money import parse_display_number
+
+    c = F.col(column)
+    key = F.coalesce(parse_display_number(c.cast("string")), F.lit(None).cast("double"))
+    primary = [key.asc_nulls_last() if ascending else key.desc_nulls_last(),
+               c.asc_nulls_last() if ascending else c.desc_nulls_last()]
+    ties = [F.col(x).asc() for x in report.columns if x != column]
+    return with_positions(report, primary + ties)
+
+
 def top_stores(net: DataFrame, n: int = 10) -> DataFrame:
     """The n stores with most receipts (ties by name), with their net sales; a top-k report."""
     per = net.groupBy("store_name").agg(F.count(F.lit(1)).alias("receipts"), F.sum("net_sales").alias("net_sales"))

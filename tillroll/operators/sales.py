@@ -369,13 +369,25 @@ def detail_report(kept: DataFrame, payments: DataFrame, items: DataFrame) -> Dat
     )
 
 
-def search_rows(df: DataFrame, text: str, columns: list[str] | None = None) -> DataFrame:
-    """Rows whose lower-cased, space-joined display text holds every search token."""
-    tokens = [t for t in (text or "").lower().split() if t]
-    if not tokens:
-        return df
+def search_rows(df: DataFrame, text: str, columns: list[str] | None = None, mode: str = "tokens") -> DataFrame:
+    """Rows whose lower-cased, space-joined display text holds the search text.
+
+    mode 'tokens': every white-space separated token; 'phrase': the whole text;
+    'loose': every token, with punctuation ignored on both sides.
+    """
     cols = columns or df.columns
     hay = F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]))
+    query = (text or "").lower()
+    if mode == "phrase":
+        return df.where(hay.contains(query.strip())) if query.strip() else df
+    if mode == "loose":
+        import re as _re
+
+        hay = F.regexp_replace(hay, r"[^\p{L}\p{N}\s]", "")
+        query = _re.sub(r"[^\w\s]", "", query)
+    tokens = [t for t in query.split() if t]
+    if not tokens:
+        return df
     cond = F.lit(True)
     for t in tokens:
         cond = cond & hay.contains(t)
@@ -423,3 +435,10 @@ def active_stores(kept: DataFrame) -> DataFrame:
         .agg(F.count_distinct("store_name").alias("active_stores"), F.grouping("brand").alias("g"))
         .select(F.when(F.col("g") == 1, F.lit("ALL")).otherwise(F.col("brand")).alias("brand"), "active_stores")
     )
+
+
+def compare_sets(required: DataFrame, found: DataFrame, key: str = "outlet_code") -> tuple[DataFrame, DataFrame]:
+    """Codes in both sets and codes required but not found, compared trimmed and upper-cased."""
+    r = required.select(upper_trim(key).alias(key)).distinct()
+    f = found.select(upper_trim(key).alias(key)).distinct()
+    return r.intersect(f), r.subtract(f)

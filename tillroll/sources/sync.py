@@ -82,9 +82,15 @@ def incremental_extract(spark: SparkSession, source: DataFrame, store_path: str,
                         date_col: str) -> DataFrame:
     """The part of ``source`` the next sync must read: from the store's latest date minus one
     day (late rows), or everything when the store is empty."""
-    if not exists(spark, store_path):
+    from tillroll.sources.snapshots import list_dirs
+
+    days = [d.split("=", 1)[1] for d in list_dirs(spark, store_path) if d.startswith(f"{PARTITION}=")]
+    dated = [d for d in days if d != UNKNOWN_DAY]
+    if not dated:
         return source
-    hw = read_store(spark, store_path, schema).agg(F.max(date_col)).first()[0]
+    # The newest day folder bounds the high-water mark without scanning any data.
+    newest = max(dated)
+    hw = read_store(spark, store_path, schema).where(F.col(PARTITION) == newest).agg(F.max(date_col)).first()[0]
     if hw is None:
         return source
     return source.where(F.col(date_col) >= F.lit(hw - LATE_ALLOWANCE))

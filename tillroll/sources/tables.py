@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions.text import utrim
 from tillroll.session import table_path
 
 _S, _D, _TS = T.StringType(), T.DoubleType(), T.TimestampNTZType()
@@ -86,3 +87,24 @@ def union_sources(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def read_config_csv(spark: SparkSession, path: str, columns: list[str], upper: tuple[str, ...] = (),
+                    lower: tuple[str, ...] = ()) -> DataFrame:
+    """Read a configuration CSV (UTF-8, optional byte-order mark) with a header row.
+
+    Header names and values are trimmed; listed columns are upper- or lower-cased; columns
+    missing from the file are NULL.
+    """
+    raw = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+    names = {c.replace("\ufeff", "").strip().lower(): c for c in raw.columns}
+    out = []
+    for c in columns:
+        src = names.get(c.lower())
+        v = utrim(F.col(f"`{src}`")) if src else F.lit(None).cast("string")
+        if c in upper:
+            v = F.upper(v)
+        if c in lower:
+            v = F.lower(v)
+        out.append(v.alias(c))
+    return raw.select(*out)
