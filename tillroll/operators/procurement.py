@@ -327,14 +327,15 @@ def address_mismatches(cells: DataFrame, outlets_clean: DataFrame) -> DataFrame:
                                    "master_address")
 
 
-def delivery_day_check(cells: DataFrame, outlets_clean: DataFrame, schedule: DataFrame, week_start: dt.date) -> DataFrame:
+def delivery_day_check(cells: DataFrame, outlets_clean: DataFrame, schedule: DataFrame, week_start: dt.date,
+                       resolved: DataFrame | None = None) -> DataFrame:
     """Is the delivery date in F8 an allowed day for the sheet's supplier and outlet?
 
     The outlet's own schedule row wins over the supplier's 'ALL' row; a row with no
     readable day counts as absent. No schedule passes; an unreadable date fails.
     """
     forms = order_forms(cells)
-    so = sheet_outlets(cells, outlets_clean).select("file", "sheet", "outlet_code")
+    so = (resolved if resolved is not None else sheet_outlets(cells, outlets_clean)).select("file", "sheet", "outlet_code")
     f8 = forms.where((F.col("row_no") == 8) & (F.col("col_no") == 6)).groupBy(*SHEET).agg(
         F.first(_cell_date(week_start), ignorenulls=True).alias("delivery_date")
     )

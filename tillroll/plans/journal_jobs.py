@@ -27,6 +27,12 @@ def parse(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> j
     )
 
 
+def staged(spark: SparkSession, data_dir: str) -> jr.JournalParse:
+    """A parse whose classified rows and headers are written once, for queries that read them
+    from several branches."""
+    return parse(spark, data_dir, work_dir(spark, "intermediate", fresh=True))
+
+
 def journal_receipt_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse(spark, data_dir).segments.drop("cells")
 
@@ -50,7 +56,7 @@ def discount_proration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_proration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse(spark, data_dir).final_lines
+    return staged(spark, data_dir).final_lines
 
 
 def journal_service_charges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +64,11 @@ def journal_service_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def journal_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse(spark, data_dir).payments
+    return staged(spark, data_dir).payments
 
 
 def journal_wastage_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse(spark, data_dir).wastage
+    return staged(spark, data_dir).wastage
 
 
 def stock_master_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +76,7 @@ def stock_master_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = parse(spark, data_dir)
+    p = staged(spark, data_dir)
     return jr.order_channel(p.valid_lines, p.summary).select("file", "row_no", "order_channel")
 
 
@@ -79,15 +85,15 @@ def _as_sales(p: jr.JournalParse) -> DataFrame:
 
 
 def journal_as_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _as_sales(parse(spark, data_dir)).drop("file", "receipt_row", "store_code", "date")
+    return _as_sales(staged(spark, data_dir)).drop("file", "receipt_row", "store_code", "date")
 
 
 def store_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jr.store_channel_summary(_as_sales(parse(spark, data_dir)))
+    return jr.store_channel_summary(_as_sales(staged(spark, data_dir)))
 
 
 def journal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jr.journal_profile(parse(spark, data_dir).receipts)
+    return jr.journal_profile(staged(spark, data_dir).receipts)
 
 
 def _fill_nulls(df: DataFrame) -> DataFrame:

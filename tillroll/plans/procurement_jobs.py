@@ -194,9 +194,9 @@ def address_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.address_mismatches(_cells(spark, data_dir), _outlets(spark, data_dir))
 
 
-def _delivery_checks(spark, d, week: Week) -> DataFrame:
+def _delivery_checks(spark, d, week: Week, resolved: DataFrame | None = None) -> DataFrame:
     sched = ms.delivery_schedule_clean(_t(spark, d, "delivery_rules"))
-    return pr.delivery_day_check(_cells(spark, d), _outlets(spark, d), sched, week.start)
+    return pr.delivery_day_check(_cells(spark, d), _outlets(spark, d), sched, week.start, resolved)
 
 
 def delivery_day_check(spark: SparkSession, data_dir: str, week: Week | None = None) -> DataFrame:
@@ -204,12 +204,14 @@ def delivery_day_check(spark: SparkSession, data_dir: str, week: Week | None = N
 
 
 def _checklist(spark, d, week: Week) -> DataFrame:
+    """Coverage checklist; the sheet resolutions feed three branches, so they are written once."""
     cells = _cells(spark, d)
+    stage = work_dir(spark, "intermediate", fresh=True)
+    resolved = sinks.materialize(pr.sheet_outlets(cells, _outlets(spark, d)), f"{stage}/sheet_outlets")
+    sheets = sinks.materialize(pr.sheets_with_orders(cells, week.start), f"{stage}/sheets_with_orders")
     return pr.coverage_checklist(
-        ms.supplier_requirements(_t(spark, d, "supplier_contacts")),
-        pr.sheets_with_orders(cells, week.start),
-        pr.sheet_outlets(cells, _outlets(spark, d)),
-        _delivery_checks(spark, d, week),
+        ms.supplier_requirements(_t(spark, d, "supplier_contacts")), sheets, resolved,
+        _delivery_checks(spark, d, week, resolved),
     )
 
 
@@ -287,10 +289,11 @@ def weekly_procurement_run(spark: SparkSession, data_dir: str, out_dir: str | No
     sheets = sinks.materialize(pr.sheets_with_orders(cells, week.start), f"{out_dir}/sheets_with_orders")
     lines = sinks.materialize(pr.order_lines(cells, sheets, week.start), f"{out_dir}/order_lines")
     write_order_packs(lines, week, f"{out_dir}/packs")
+    resolved = sinks.materialize(pr.sheet_outlets(cells, _outlets(spark, data_dir)), f"{out_dir}/sheet_outlets")
     checklist = sinks.materialize(
         pr.coverage_checklist(
             ms.supplier_requirements(_t(spark, data_dir, "supplier_contacts")), sheets,
-            pr.sheet_outlets(cells, _outlets(spark, data_dir)), _delivery_checks(spark, data_dir, week),
+            resolved, _delivery_checks(spark, data_dir, week, resolved),
         ),
         f"{out_dir}/coverage_checklist",
     )

@@ -228,7 +228,11 @@ def promotion_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promotion_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.promotion_report(_promotion_lines(SalesInputs(spark, data_dir)), "monthly")
+    """Promotion report; the matched lines feed detail, month and summary rows, so they are
+    written once."""
+    stage = work_dir(spark, "intermediate", fresh=True)
+    matched = sinks.materialize(_promotion_lines(SalesInputs(spark, data_dir)), f"{stage}/promotion_lines")
+    return rp.promotion_report(matched, "monthly")
 
 
 def daily_average(spark: SparkSession, data_dir: str, date_range=AVERAGE_RANGE) -> DataFrame:
