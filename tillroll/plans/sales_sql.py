@@ -203,7 +203,18 @@ s AS (SELECT store_name, count(*) AS receipts, round(sum(net_sales), 2)::DOUBLE
 SELECT CAST(row_number() OVER (ORDER BY receipts DESC, store_name) AS INTEGER) AS rank, store_name, receipts, net_sales
 FROM s ORDER BY receipts DESC, store_name LIMIT 10"""
 
+SALES_CALENDAR_SQL = f"""WITH {KEPT},
+d AS (SELECT DISTINCT business_date FROM kept),
+w AS (SELECT business_date, CAST(business_date - to_days(CAST(isodow(business_date) - 1 AS INTEGER)) AS DATE) AS mon FROM d)
+SELECT business_date, strftime(business_date, '%Y-%m-%d') AS day_label, strftime(business_date, '%G-W%V') AS week_label,
+  strftime(business_date, '%Y-%m') AS month_label,
+  strftime(business_date, '%G-W%V') || ' (' || day(mon) || '/' || month(mon) || '~'
+    || day(CAST(mon + INTERVAL 6 DAY AS DATE)) || '/' || month(CAST(mon + INTERVAL 6 DAY AS DATE)) || ')' AS week_range_label,
+  CAST(isodow(business_date) - 1 AS INTEGER) AS weekday, 'Selected Period' AS period_label
+FROM w"""
+
 CHECKS: dict[str, str] = {
+    "sales_calendar": SALES_CALENDAR_SQL,
     "conform_sales_lines": CONFORM_SALES_LINES_SQL,
     "drop_cancelled_receipts": DROP_CANCELLED_RECEIPTS_SQL,
     "drop_cancelled_items": DROP_CANCELLED_ITEMS_SQL,
