@@ -189,12 +189,13 @@ PRODUCT_COLUMNS = ["period", "outlet", "item_name", "category", "sales", "transa
                    "bill_sales", "sales_ratio", "tc_ratio", "qty_ratio", "wastage_ratio", "level"]
 
 
-def product_report(lines_cat: DataFrame, payments: DataFrame, totals: DataFrame, grain: str = "monthly") -> DataFrame:
-    """Product report per period, outlet, item and category with '<brand> All' rows.
+def product_outlet_rows(lines_cat: DataFrame, payments: DataFrame, totals: DataFrame,
+                        grain: str = "monthly") -> tuple[DataFrame, DataFrame]:
+    """Product report inputs at a grain: outlet rows (period, store, item, category) and
+    outlet totals (period, store) with distinct receipts.
 
-    Sales are gross ``sub_total``; bill sales adds the receipt net once per line; the
-    wastage ratio is wastage / (outlet quantity + outlet wastage). Ratios are computed
-    at the report grain within the outlet (brand) rows of a period.
+    Sales are gross ``sub_total``; bill sales adds the receipt net once per line; wastage is
+    the quantity of receipts settled with a WASTAGE tender.
     """
     period = period_label(F.col("business_date"), grain).alias("period")
     w_rk = wastage_receipts(payments).withColumn("is_w", F.lit(True))
@@ -219,6 +220,12 @@ def product_report(lines_cat: DataFrame, payments: DataFrame, totals: DataFrame,
     outlet_receipts = lines.select("period", *RK).distinct().groupBy("period", "store_name").agg(
         F.count(F.lit(1)).alias("o_tx")
     )
+    return outlet, outlet_receipts
+
+
+def product_report_from(outlet: DataFrame, outlet_receipts: DataFrame, grain: str = "monthly") -> DataFrame:
+    """Product report from its outlet rows: four shares within the outlet (brand) rows of a
+    period, and '<brand> All' rows summing the outlet rows."""
     outlet_tot = outlet.groupBy("period", "store_name").agg(
         F.sum("sales").alias("o_sales"), F.sum("qty").alias("o_qty"), F.sum("wastage").alias("o_w"),
         F.max("brand").alias("brand"),
@@ -254,6 +261,16 @@ def product_report(lines_cat: DataFrame, payments: DataFrame, totals: DataFrame,
     return out if grain != "period" else out.drop("period")
 
 
+def product_report(lines_cat: DataFrame, payments: DataFrame, totals: DataFrame, grain: str = "monthly") -> DataFrame:
+    """Product report per period, outlet, item and category with '<brand> All' rows.
+
+    The wastage ratio is wastage / (outlet quantity + outlet wastage); ratios are computed
+    at the report grain within the outlet (brand) rows of a period.
+    """
+    outlet, outlet_receipts = product_outlet_rows(lines_cat, payments, totals, grain)
+    return product_report_from(outlet, outlet_receipts, grain)
+
+
 def _upper_array(c: str) -> F.Column:
     return F.transform(F.coalesce(F.col(c), F.array().cast("array<string>")), lambda x: F.upper(utrim(x)))
 
