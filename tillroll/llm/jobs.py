@@ -41,3 +41,15 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the class of its near copies."""
     return near_copies.text_classes(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError
