@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import line_frequency, line_windows, mixing, near_copies, packing, url_blocks, winnowing
+from tillroll.llm import line_frequency, line_windows, mixing, near_copies, packing, quality_classifier, toxicity, url_blocks, winnowing
+from tillroll.llm import repeated_bytes as repeats
 from tillroll.sources.tables import read_table
 
 
@@ -44,12 +45,15 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Score the quality of each document with a classifier trained on the labelled ones."""
+    return quality_classifier.quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """How much of each document stands elsewhere too, in strings of 400 bytes and more."""
+    return repeats.repeat_report(read_table(spark, data_dir, "documents"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Score the toxicity of each document with a network trained on the labelled ones."""
+    return toxicity.toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

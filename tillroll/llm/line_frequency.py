@@ -63,7 +63,8 @@ def frequent_lines(docs: DataFrame, host: str = "source", share: float = 0.05, a
     each = docs.select(F.xxhash64(host).alias("host"), F.xxhash64("text").alias("copy"), F.explode(F.concat(lines, F.array(F.lit(None).cast("long")))).alias("line"))
     counts = saved(each.distinct().groupBy("host", "line").agg(F.count("*").alias("n")).filter((F.col("n") > at_least) | F.col("line").isNull()), "line_counts")
     limits = counts.filter("line is null").select("host", F.greatest(F.lit(at_least), F.col("n") * share).alias("most"))
-    return counts.filter("line is not null").join(limits, "host").filter("n > most").groupBy("host").agg(F.collect_list("line").alias("frequent"))
+    over = counts.filter("line is not null").join(limits, "host").filter("n > most").groupBy("host").agg(F.collect_list("line").alias("frequent"))
+    return saved(over, "frequent_lines")  # of known size: the planner sees that documents needn't move to meet it
 
 
 def judged(docs: DataFrame, host: str = "source", left: float = 0.2) -> DataFrame:

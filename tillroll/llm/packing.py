@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,7 +31,8 @@ SHORT = 256
 SLACK = 0.01
 #: A lane is packed by one task: so many characters and documents at most, on average.
 LANE_CHARS, LANE_DOCS = 16_000_000, 4_000
-_KNOWN = 300_000
+#: Words that an encoder knows before it starts afresh.
+_KNOWN = 1_000_000
 
 
 def pieces_of(length: int, capacity: int = CAPACITY) -> list[int]:
@@ -57,19 +60,35 @@ class WordEncoder:
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
 
-    def __call__(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids."""
-        words = text.replace("\n", " ").split(" ")
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > _KNOWN:
-                self.known = {}
-                new = list(set(words))
-            for i in range(0, len(new), 5000):
-                part = new[i:i + 5000]
-                for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                    self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text."""
+        if len(self.known) > _KNOWN:
+            self.known = {}
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        new = [word for word in set().union(*words) if word not in self.known]
+        for i in range(0, len(new), 5000):
+            part = new[i:i + 5000]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = array("I", found.ids).tobytes()
+        return [b"".join(map(self.known.__getitem__, each)) for each in words]
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> WordEncoder:
+    """One encoder per worker process: what it knows serves all tasks that run there."""
+    return WordEncoder(path)
+
+
+def _runs(texts: list, chars: int = 1_000_000) -> Iterator[list[str]]:
+    """The texts in order, in lists of about so many characters; null as empty."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text if isinstance(text, str) else "")
+        size += len(run[-1])
+        if size > chars:
+            yield run
+            run, size = [], 0
+    yield run
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
@@ -79,12 +98,12 @@ def tokenised_pieces(docs: DataFrame, tokenizer_dir: str | None = None, with_ids
     ``tokenizer_dir`` holds the vocabulary on every machine; TOKENIZER_DIR names it by default.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = WordEncoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
+        encode = encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text) + end if isinstance(text, str) else end
+            encoded = (ids + end for run in _runs(batch["text"]) for ids in encode(run))
+            for doc_id, ids in zip(batch["doc_id"], encoded):
                 start = 0
                 for length in pieces_of(len(ids) // 4):
                     part = ids[4 * start:4 * (start + length)]

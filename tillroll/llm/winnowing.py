@@ -51,7 +51,7 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(both == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(a, b)) / both)
 
 
-def beside_next(docs: DataFrame, per_range: int = 5000) -> DataFrame:
+def beside_next(docs: DataFrame, per_range: int = 1000) -> DataFrame:
     """Rows of ``docs`` with their id range, each range followed by the first row of the next one.
 
     Ids are cut into ranges of equal width, which keep about ``per_range`` rows together. So
