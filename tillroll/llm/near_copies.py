@@ -5,10 +5,10 @@ shingle arrives at random registers at random times, the sooner the heavier it i
 the first arrival; two texts then agree in a register with their probability Jaccard similarity.
 Texts that agree in a whole band of registers are candidates, and their shingle sets are compared exactly.
 
-Groups of copies can be very large, so candidates are never paired all with all. Each band's
-group has a pivot, which all others are compared with. As Jaccard distance obeys the triangle
-inequality, texts close to the pivot are connected through it, and of the others only those
-need a comparison whose distances from the pivot differ by no more than the limit.
+Groups of copies can be very large, so only the texts of small groups are compared all with all.
+A large group has a pivot, which all its others are compared with: texts close to the pivot are connected
+through it. Texts further away meet once more, where they depart from the pivot by the same shingles, so
+that copies of an altered copy find each other.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from tillroll.llm.hashing import Spans, U, mixed
 
 SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 16, 4
+#: Groups of so many different texts are compared all with all.
+SMALL = 12
 
 
 def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -86,18 +88,20 @@ def sketched(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(sketch, "doc_id long, same long, bands array<long>")
 
 
-def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b, d): the Jaccard distance of each pair's shingle sets."""
-    @F.pandas_udf("double")
-    def distance(a: pd.Series, b: pd.Series) -> pd.Series:
-        def one(x: bytes, y: bytes) -> float:
-            x, y = np.frombuffer(x, U), np.frombuffer(y, U)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            return 1 - both / (len(x) + len(y) - both)
-        return pd.Series([one(x, y) for x, y in zip(a, b)], dtype=float)
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b, star, d, apart): the Jaccard distance of each pair's shingle sets, and for a star what b has beyond its pivot a."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for x, y, star in zip(batch["x"], batch["y"], batch["star"]):
+                x, y = np.frombuffer(x, np.int64), np.frombuffer(y, np.int64)
+                apart = np.setdiff1d(y, x, assume_unique=True)
+                rows.append((1 - (len(y) - len(apart)) / (len(x) + len(apart)), apart if star else None))
+            d, apart = zip(*rows) if rows else ((), ())
+            yield batch[["a", "b", "star"]].assign(d=d, apart=list(apart))
 
     left, right = sets.select(F.col("node").alias("a"), F.col("set").alias("x")), sets.select(F.col("node").alias("b"), F.col("set").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", distance("x", "y").alias("d"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "star", "x", "y").mapInPandas(compare, "a long, b long, star boolean, d double, apart array<long>")
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -111,6 +115,24 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.select("node", "text").mapInPandas(sets, "node long, set binary").dropDuplicates(["node"])
 
 
+def _shared(rows: DataFrame) -> DataFrame:
+    """The rows (group, node, ...) whose group has several, and one that is still loose, with its size as ``n``."""
+    return rows.join(rows.groupBy("group").agg(F.count("*").alias("n"), F.bool_or("loose").alias("open")).filter("n > 1 and open").drop("open"), "group")
+
+
+def _pairs(groups: DataFrame) -> DataFrame:
+    """(a, b, star): all pairs of a small group with a loose text, and each text of a large one with its pivot."""
+    small, large = groups.filter(F.col("n") <= SMALL), groups.filter(F.col("n") > SMALL)
+    other = small.select("group", F.col("node").alias("b"), F.col("loose").alias("also"))
+    each = small.join(other, "group").filter("node < b and (loose or also)").select(F.col("node").alias("a"), "b", F.lit(False).alias("star"))
+    # The pivot is the text that is most often in large company: the least altered copy.
+    known = large.groupBy("node").agg(F.sum("n").alias("known"))
+    ranked = large.join(known, "node").select("group", "node", F.struct("known", "node").alias("rank"))
+    pivots = ranked.groupBy("group").agg(F.max("rank")["node"].alias("a"))
+    stars = ranked.join(pivots, "group").filter("node <> a").select("a", F.col("node").alias("b"), F.lit(True).alias("star"))
+    return each.union(stars).groupBy("a", "b").agg(F.bool_or("star").alias("star"))
+
+
 def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) for each document; class_id is the smallest id among its near copies.
 
@@ -118,31 +140,19 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     one text throughout, however many there are. Texts without words stand alone, as do all
     that resemble no other. Repeated ids share a class only if their texts do.
     """
-    limit = 1 - similarity
+    limit = 1 - similarity + 1e-9
     rows = saved(sketched(docs), "sketches")
     texts = rows.filter("same is not null").groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    banded = texts.select(F.col("same").alias("node"), "doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
-    members = saved(banded.join(shared, "band"), "bands")
-    # The pivot of a band is the text that is most often in large company: the least altered copy.
-    known = members.groupBy("node").agg(F.sum("n").alias("known"))
-    ranked = members.join(known, "node").select("band", "node", F.struct("known", "node").alias("rank"))
-    pivots = ranked.groupBy("band").agg(F.max("rank")["node"].alias("pivot"))
-    placed = saved(ranked.select("band", "node").join(pivots, "band"), "pivots")
-    sets = saved(_shingle_sets(docs, members.select("doc_id", "node").distinct()), "shingle_sets")
-    near = saved(_distances(placed.filter("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), sets), "distances")
-    links = near.filter(F.col("d") <= limit + 1e-9).select("a", "b")
+    banded = texts.select(F.col("same").alias("node"), "doc_id", F.lit(True).alias("loose"), F.explode("bands").alias("group"))
+    groups = saved(_shared(banded), "bands")
+    sets = saved(_shingle_sets(docs, groups.select("doc_id", "node").distinct()), "shingle_sets")
+    near = saved(_compared(_pairs(groups), sets), "distances")
+    apart = near.filter("star").select(F.col("b").alias("node"), (F.col("d") > limit).alias("loose"), "a", F.explode("apart").alias("shingle"))
+    departures = saved(_shared(apart.select("node", "loose", F.xxhash64("a", "shingle").alias("group"))), "departures")
+    links = near.filter(F.col("d") <= limit).select("a", "b")
+    if not departures.isEmpty():
+        links = links.union(_compared(_pairs(departures), sets).filter(F.col("d") <= limit).select("a", "b"))
     classes = connected_components(links)
-    measured = (placed.join(near.select(F.col("a").alias("pivot"), F.col("b").alias("node"), "d"), ["pivot", "node"], "left")
-                .join(classes, "node", "left").select("band", "node", F.coalesce("d", F.lit(0.0)).alias("d"), F.coalesce("component", "node").alias("class")))
-    measured = saved(measured, "measured")
-    others = measured.select("band", F.col("node").alias("b"), F.col("d").alias("e"), F.col("class").alias("other"))
-    apart = measured.filter(F.col("d") > limit + 1e-9).join(others, "band").filter(
-        (F.col("class") != F.col("other")) & (F.col("e") > 0) & (F.abs(F.col("d") - F.col("e")) <= limit + 1e-9))
-    more = saved(_distances(apart.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct(), sets)
-                 .filter(F.col("d") <= limit + 1e-9).select("a", "b"), "further_links")
-    if not more.isEmpty():
-        classes = connected_components(links.union(more))
     named = rows.join(classes.withColumnRenamed("node", "same"), "same", "left").select("doc_id", F.coalesce("component", "same").alias("class"))
     first = named.filter("class is not null").groupBy("class").agg(F.min("doc_id").alias("class_id"))
     return named.join(first, "class", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
