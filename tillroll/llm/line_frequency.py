@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import SPACE_RUN, SPACES, has_word, lines_of, nested, replaced, saved, words_of
 
 WINDOW = 8
+#: A column name that documents don't have.
+KEPT = "kept by the quality rules"
 
 
 def _normal(line: Column) -> Column:
@@ -88,4 +90,5 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that stay, without the lines that their host repeats."""
-    return judged(docs).filter("kept").select(*replaced(docs, F.col("clean")))
+    # Written before it is filtered: the planner would else repeat the measures within the filter.
+    return saved(judged(docs).select(*replaced(docs, F.col("clean")), F.col("kept").alias(KEPT)), "judged").filter(F.col(f"`{KEPT}`")).drop(KEPT)
