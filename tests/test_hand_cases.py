@@ -50,6 +50,17 @@ def kept_of(spark, rows, cancels=()):
     return sl.drop_cancelled_receipts(clean, spark.createDataFrame(list(cancels), POS_CANCELS))
 
 
+@pytest.mark.parametrize("tenders,expected", [
+    ([(None, 109.0)], {"OTHER": 100.0}),
+    ([(None, 54.5), ("VISA", 54.5)], {"OTHER": 50.0, "VISA": 50.0}),
+    ([(None, 54.5), ("CASH", 54.5)], {"OTHER": 50.0, "CASH": 50.0}),
+])
+def test_a_tender_without_a_name_is_not_cash(spark, tenders, expected):
+    rows = rp_rows(spark, 100, 9, [(name or "other", amount) for name, amount in tenders]).withColumn(
+        "payment_name", F.when(F.col("payment_name") != "other", F.col("payment_name")))
+    assert {r.payment_type: r.allocated for r in al.tender_allocation_view(al.tender_allocation(rows)).collect()} == expected
+
+
 def test_cash_residual(spark):
     kept = kept_of(spark, [line("SRC_DINE_EAST", "A", 100.0)])
     net = rc.receipt_net(rc.receipt_base(kept))

@@ -49,6 +49,31 @@ def test_incremental_extract_rereads_one_day(spark, scratch):
     assert {r.c_date.day for r in nxt.collect()} == {5}
 
 
+def test_a_lagging_source_and_undated_rows_are_read(spark, scratch):
+    store = os.path.join(scratch, "store")
+    first = lines(spark, [row("S", "1", 20), row("S", "2", 10)]).withColumn(
+        "source_database", F.when(F.col("sales_no") == "1", "A").otherwise("B"))
+    sync.upsert_day_partitions(first, store, POS_LINES, "c_date")
+    more = lines(spark, [row("S", "3", 11), row("S", "4", 11), row("S", "5", 11), row("S", "6", 1)]).withColumn(
+        "source_database", F.when(F.col("sales_no") == "3", "B").when(F.col("sales_no") == "6", "C").otherwise("A")).withColumn(
+        "c_date", F.when(F.col("sales_no") != "5", F.col("c_date")))
+    nxt = sync.incremental_extract(spark, first.unionByName(more), store, POS_LINES, "c_date")
+    assert {r.sales_no for r in nxt.collect()} == {"1", "2", "3", "5", "6"}
+
+
+def test_a_date_as_upper_bound_includes_its_day(spark):
+    import datetime as dt
+
+    rows = lines(spark, [row("S", "1", 2), row("S", "2", 3)])
+    assert [r.sales_no for r in sync.extract_range(rows, "c_date", until=dt.date(2024, 3, 2)).collect()] == ["1"]
+
+
+def test_a_table_of_part_files_is_streamed(spark, scratch):
+    lines(spark, [row("S", "1", 1), row("S", "2", 2)]).repartition(2).write.parquet(os.path.join(scratch, "in", "pos_lines.parquet"))
+    out = st.merge_lines_stream(spark, os.path.join(scratch, "in"), os.path.join(scratch, "s"), os.path.join(scratch, "c"), "pos_lines.parquet")
+    assert out.count() == 2
+
+
 def test_stream_merge_restarts_without_loss_or_repeats(spark, scratch):
     src = os.path.join(scratch, "incoming")
     store, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")

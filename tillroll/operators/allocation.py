@@ -39,14 +39,14 @@ def tender_allocation(rp: DataFrame) -> DataFrame:
     """Spread each receipt's net over its tenders: tax off, non-cash scaled, cash the rest.
 
     Over receipt_payments rows (net_total, tax_total per receipt). A tender is cash when its
-    raw name contains 'CASH'. With T all tenders, C cash tenders, base = max(t - tax*t/T, 0),
+    raw name contains 'CASH'; one without a name is not. With T all tenders, C cash tenders, base = max(t - tax*t/T, 0),
     N the non-cash bases: k = 1 if N = 0, max(net,0)/N if C = 0, else min(1, max(net,0)/N);
     non-cash gets k*base, cash shares max(net - k*N, 0) by tender. Returns one unrounded
     row per RK and payment_type with ``tender`` and ``allocated``.
     """
     w = Window.partitionBy(*RK)
     t = F.col("tender_amt")
-    is_cash = F.upper(F.col("payment_name")).contains("CASH")
+    is_cash = F.coalesce(F.upper(F.col("payment_name")).contains("CASH"), F.lit(False))
     tax, net = F.col("tax_total"), F.col("net_total")
     step1 = rp.select(
         *RK, "payment_type", "tender_amt", "net_total", "tax_total",

@@ -106,6 +106,7 @@ def roll_up(daily: DataFrame, grain: str, keys: list[str], sums: list[str], coun
     """Roll rounded daily rows up to a grain: sums of amounts and counts, means of ratios.
 
     At the 'period' grain there is no period column. Amounts keep 1 decimal, ratios 2.
+    Ratios are averaged as decimals, so that exact halves round up.
     """
     group = list(keys) + ["level"]
     if grain != "period":
@@ -113,7 +114,7 @@ def roll_up(daily: DataFrame, grain: str, keys: list[str], sums: list[str], coun
     out = daily.groupBy(*group).agg(
         *[rnd(dsum(c), 1).alias(c) for c in sums],
         *[F.sum(c).cast("long").alias(c) for c in counts],
-        *[rnd(F.avg(c), 2).alias(c) for c in means],
+        *[rnd(F.avg(F.col(c).cast("decimal(24,10)")), 2).alias(c) for c in means],
     )
     return out
 

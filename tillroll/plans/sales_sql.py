@@ -136,8 +136,8 @@ SELECT {RK}, 'CASH', round(greatest(net_sales - coalesce(non_cash_total, 0), 0),
 FROM net LEFT JOIN nc USING ({RK})"""
 
 TENDER_ALLOCATION_SQL = f"""WITH {KEPT}, {CLEAN_PAYMENTS}, {TOTALS}, {RECEIPT_PAYMENTS},
-s1 AS (SELECT *, contains(upper(payment_name), 'CASH') AS is_cash,
-  sum(tender_amt) OVER w AS T, sum(CASE WHEN contains(upper(payment_name), 'CASH') THEN tender_amt ELSE 0 END) OVER w AS C
+s1 AS (SELECT *, coalesce(contains(upper(payment_name), 'CASH'), false) AS is_cash,
+  sum(tender_amt) OVER w AS T, sum(CASE WHEN coalesce(contains(upper(payment_name), 'CASH'), false) THEN tender_amt ELSE 0 END) OVER w AS C
   FROM rp WINDOW w AS (PARTITION BY {RK})),
 s2 AS (SELECT *, greatest(tender_amt - CASE WHEN T <> 0 THEN tax_total * tender_amt / T ELSE 0 END, 0) AS base FROM s1),
 s3 AS (SELECT *, sum(CASE WHEN NOT is_cash THEN base ELSE 0 END) OVER (PARTITION BY {RK}) AS N FROM s2),

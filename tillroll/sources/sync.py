@@ -57,12 +57,16 @@ def high_water_mark(df: DataFrame, date_col: str, by_source: bool = True) -> Dat
 
 
 def extract_range(source: DataFrame, date_col: str, since=None, until=None) -> DataFrame:
-    """Rows between optional inclusive bounds; the filter is pushed into the source scan."""
+    """Rows between optional inclusive bounds; the filter is pushed into the source scan.
+
+    A date as upper bound includes that whole day.
+    """
     out = source
     if since is not None:
         out = out.where(F.col(date_col) >= F.lit(since))
     if until is not None:
-        out = out.where(F.col(date_col) <= F.lit(until))
+        whole_day = isinstance(until, dt.date) and not isinstance(until, dt.datetime)
+        out = out.where(F.col(date_col) < F.lit(until + dt.timedelta(days=1)) if whole_day else F.col(date_col) <= F.lit(until))
     return out
 
 
@@ -80,20 +84,28 @@ def read_jdbc_range(spark: SparkSession, url: str, table: str, date_col: str, si
 
 def incremental_extract(spark: SparkSession, source: DataFrame, store_path: str, schema: T.StructType,
                         date_col: str) -> DataFrame:
-    """The part of ``source`` the next sync must read: from the store's latest date minus one
-    day (late rows), or everything when the store is empty."""
-    from tillroll.sources.snapshots import list_dirs
+    """The part of ``source`` the next sync must read.
 
-    days = [d.split("=", 1)[1] for d in list_dirs(spark, store_path) if d.startswith(f"{PARTITION}=")]
-    dated = [d for d in days if d != UNKNOWN_DAY]
-    if not dated:
+    Each source system is read from its own latest stored date minus one day (late rows), so
+    one that lags behind the others loses nothing; systems new to the store are read in full.
+    Undated rows are always read again, as nothing tells whether they are new.
+    """
+    if not exists(spark, store_path):
         return source
-    # The newest day folder bounds the high-water mark without scanning any data.
-    newest = max(dated)
-    hw = read_store(spark, store_path, schema).where(F.col(PARTITION) == newest).agg(F.max(date_col)).first()[0]
-    if hw is None:
+    by_source = "source_database" in schema.names
+    # One row per source system reaches the driver.
+    marks = [r for r in high_water_mark(read_store(spark, store_path, schema), date_col, by_source).collect() if r.high_water]
+    if not marks:
         return source
-    return source.where(F.col(date_col) >= F.lit(hw - LATE_ALLOWANCE))
+    date, system = F.col(date_col), F.col("source_database") if by_source else F.lit(None)
+    wanted = date.isNull()
+    for r in marks:
+        wanted = wanted | (system.eqNullSafe(F.lit(r.source_database)) & (date >= F.lit(r.reread_from)))
+    if by_source:
+        known = [r.source_database for r in marks if r.source_database is not None]
+        unseen = ~F.coalesce(system.isin(known), F.lit(False))
+        wanted = wanted | (unseen & system.isNotNull() if len(known) < len(marks) else unseen)
+    return source.where(wanted)
 
 
 def upsert_day_partitions(batch: DataFrame, store_path: str, schema: T.StructType, date_col: str) -> None:
@@ -165,7 +177,7 @@ def _check_footers(batches):
                 err.append(None)
             except Exception as e:
                 ok.append(False)
-                err.append(f"{type(e).__name__}: {e}"[:500])
+                err.append(f"{type(e).__name__}: {e}")
         yield pd.DataFrame({
             "path": pdf["path"], "partition_day": pdf["partition_day"].astype("string"),
             "length": pdf["length"], "readable": ok, "error": err,

@@ -128,7 +128,7 @@ def _parse_batches(batches):
             try:
                 out.extend(parse_xlsx(str(name), bytes(content)))
             except Exception as e:
-                out.append((name, None, None, None, None, None, None, None, None, f"{type(e).__name__}: {e}"[:500]))
+                out.append((name, None, None, None, None, None, None, None, None, f"{type(e).__name__}: {e}"))
         yield pd.DataFrame(out, columns=list(_COLUMNS)) if out else pd.DataFrame(
             {c: pd.Series(dtype="object") for c in _COLUMNS}
         )

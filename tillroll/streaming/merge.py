@@ -16,11 +16,14 @@ from tillroll.functions.rules import AMENDMENT_PATTERN
 from tillroll.operators import masters as ms
 from tillroll.operators import messages as mg
 from tillroll.sources import sync
-from tillroll.sources.snapshots import exists
+from tillroll.sources.snapshots import exists, list_dirs
 from tillroll.sources.tables import MAIL_MESSAGES, POS_LINES
 
 
 def _file_stream(spark: SparkSession, schema, source_dir: str, file_glob: str, max_files: int) -> DataFrame:
+    """Stream the files of a folder; a table that is itself a folder of part files is streamed from there."""
+    if file_glob in list_dirs(spark, source_dir):
+        source_dir, file_glob = f"{source_dir}/{file_glob}", "*.parquet"
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
             .option("pathGlobFilter", file_glob).parquet(source_dir))
 
