@@ -32,7 +32,7 @@ SLACK = 0.01
 #: A lane is packed by one task: so many characters and documents at most, on average.
 LANE_CHARS, LANE_DOCS = 16_000_000, 4_000
 #: Words that an encoder knows before it starts afresh.
-_KNOWN = 1_000_000
+_KNOWN = 600_000
 
 
 def pieces_of(length: int, capacity: int = CAPACITY) -> list[int]:
@@ -101,16 +101,19 @@ def tokenised_pieces(docs: DataFrame, tokenizer_dir: str | None = None, with_ids
         encode = encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
-            rows = []
-            encoded = (ids + end for run in _runs(batch["text"]) for ids in encode(run))
-            for doc_id, ids in zip(batch["doc_id"], encoded):
-                start = 0
-                for length in pieces_of(len(ids) // 4):
-                    part = ids[4 * start:4 * (start + length)]
-                    rows.append((doc_id, start, length, zlib.crc32(part), len(ids) // 4, *([np.frombuffer(part, "<i4")] if with_ids else [])))
-                    start += length
-            out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", *(["ids"] if with_ids else [])])
-            yield out.assign(doc_id=out["doc_id"].astype("Int64"))
+            ids_of, done = batch["doc_id"].astype("Int64").array, 0
+            for run in _runs(batch["text"]):  # a batch can hold far more tokens than a worker should keep at once
+                rows = []
+                for i, ids in enumerate(encode(run), done):
+                    ids += end
+                    start = 0
+                    for length in pieces_of(len(ids) // 4):
+                        part = ids[4 * start:4 * (start + length)]
+                        rows.append((i, start, length, zlib.crc32(part), len(ids) // 4, *([np.frombuffer(part, "<i4")] if with_ids else [])))
+                        start += length
+                done += len(run)
+                out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", *(["ids"] if with_ids else [])])
+                yield out.assign(doc_id=ids_of[out["doc_id"].to_numpy(int)])
 
     return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids)
 
