@@ -5,8 +5,8 @@ half of a string, the one with the smallest hash is its trigger, so equal string
 place wherever they stand. Strings with one trigger follow each other and share a phrase, the
 bytes from the trigger on that all of them hold. A phrase that the dictionary holds once rules out all its
 strings at once, which is nearly everything in ordinary text. A phrase with equal surroundings
-wherever it occurs repeats all its strings. Only where surroundings differ are the strings
-themselves put in order, one by one.
+wherever it occurs repeats all its strings. Where surroundings differ, the strings are cut into
+shorter runs with longer phrases of their own, and last into single strings.
 
 Strings are ordered by hash instead of alphabetically: to find equal ones, equal neighbours are all that
 an order has to give.
@@ -28,6 +28,8 @@ LENGTH = 400
 TRIGGER = 16
 #: Bytes of a text that are parsed at once; the next part begins where this one's last string starts.
 PART = 1 << 19
+#: Strings of one phrase that are compared at once where surroundings differ, before single ones are.
+BLOCK = 16
 
 
 def _smallest(h: np.ndarray, width: int) -> np.ndarray:
@@ -41,8 +43,24 @@ def _smallest(h: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[: n - width + 1], ahead[width - 1 : n])
 
 
+def _cores(spans: Spans, trigger: np.ndarray, first: np.ndarray, last: np.ndarray, width: int, length: int) -> tuple[np.ndarray, ...]:
+    """Cut each run of strings into blocks by their distance to the trigger, ``width`` strings a block.
+
+    Returns, per block: the row it comes from, the hash of the bytes that all strings of a whole
+    block share, the hash of all bytes the block covers, and its first and last string.
+    """
+    low = (trigger - last) // width
+    count = (trigger - first) // width - low + 1
+    row = np.repeat(np.arange(len(count)), count)
+    block = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) + low[row]
+    core = trigger[row] - width * block
+    start, end = np.maximum(first[row], core - width + 1), np.minimum(last[row], core)
+    around = spans.of(start, end + length) * U(1_000_003) + (core - start).astype(U)
+    return row, spans.of(core, core - width + 1 + length), around, start, end
+
+
 def phrases(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Per trigger: the hash of its phrase, of its whole surroundings, and the first and last string it governs."""
+    """Per trigger: the hash of its phrase, of its whole surroundings, its place, and the first and last string it governs."""
     width = length // 2 - TRIGGER + 1
     found = []
     for at in range(0, len(data) - length + 1, PART):
@@ -56,10 +74,9 @@ def phrases(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
         first = np.flatnonzero(np.r_[True, trigger[1:] != trigger[:-1]])
         last = np.r_[first[1:], count] - 1
         trigger = trigger[first]
-        phrase = spans.of(trigger, trigger + length - width + 1)
-        around = spans.of(first, last + length) * U(1_000_003) + (trigger - first).astype(U)
-        found.append((phrase, around, first + at, last + at))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, U), np.zeros(0, U), np.zeros(0, int), np.zeros(0, int))
+        _, phrase, around, _, _ = _cores(spans, trigger, first, last, width, length)
+        found.append((phrase, around, trigger + at, first + at, last + at))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, U), np.zeros(0, U), *[np.zeros(0, int)] * 3)
 
 
 def _key() -> list[Column]:
@@ -72,7 +89,7 @@ def _bytes(text: str | None) -> bytes:
 
 
 def parsed(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """One row per phrase of each text: doc_id, copy, phrase, around, first, last."""
+    """One row per phrase of each text: doc_id, copy, phrase, around, trigger, first, last."""
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, copies = batch["doc_id"].astype("Int64").array, batch["copy"].to_numpy()
@@ -82,11 +99,11 @@ def parsed(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 rows.append((np.full(len(found[0]), i), *found))
                 size += len(found[0])
                 if size > 200_000 or i == len(batch) - 1:
-                    at, phrase, around, first, last = (np.concatenate(x) for x in zip(*rows))
-                    yield pd.DataFrame({"doc_id": ids[at], "copy": copies[at], "phrase": phrase.astype(np.int64), "around": around.astype(np.int64), "first": first, "last": last})
+                    at, phrase, around, trigger, first, last = (np.concatenate(x) for x in zip(*rows))
+                    yield pd.DataFrame({"doc_id": ids[at], "copy": copies[at], "phrase": phrase.astype(np.int64), "around": around.astype(np.int64), "trigger": trigger, "first": first, "last": last})
                     rows, size = [], 0
 
-    return docs.filter(F.length("text") >= length // 4).select(*_key(), "text").mapInPandas(parse, "doc_id long, copy long, phrase long, around long, first long, last long")
+    return docs.filter(F.length("text") >= length // 4).select(*_key(), "text").mapInPandas(parse, "doc_id long, copy long, phrase long, around long, trigger long, first long, last long")
 
 
 def _with_text(docs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -95,38 +112,60 @@ def _with_text(docs: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(texts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("of"))).drop("id", "of")
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc_id, copy, start, end): stretches of bytes that repeated strings cover; they may overlap."""
-    rows = saved(parsed(docs, length), "phrases")
-    again = rows.groupBy("phrase").agg(F.count("*").alias("n"), (F.min("around") == F.max("around")).alias("alike")).filter("n > 1").select("phrase", "alike")
-    again = saved(rows.join(again, "phrase"), "repeated_phrases")
+def _sorted_out(rows: DataFrame, keys: list[str], name: str) -> tuple[DataFrame, DataFrame]:
+    """Split phrases into those whose strings all repeat, and one of each kind that must be looked at more closely.
+
+    A phrase that occurs once has no repeated string and falls out.
+    """
+    shared = rows.groupBy(*keys).agg(F.count("*").alias("n"), (F.min("around") == F.max("around")).alias("alike")).filter("n > 1").drop("n")
+    again = saved(rows.join(saved(shared, f"shared_{name}"), keys), f"repeated_{name}")
     # Where surroundings differ: those that occur twice repeat in full, the others in part at most.
-    kinds = again.filter("not alike").groupBy("phrase", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "copy", "first", "last")).alias("one"))
-    kinds = saved(kinds, "surroundings")
-    full = again.filter("alike").select("doc_id", "copy", "first", "last").union(
-        again.filter("not alike").join(kinds.filter("n > 1").select("phrase", "around"), ["phrase", "around"]).select("doc_id", "copy", "first", "last"))
+    place = ["doc_id", "copy", "trigger", "first", "last"]
+    kinds = again.filter("not alike").groupBy(*keys, "around").agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("one"))
+    kinds = saved(kinds, f"kinds_{name}")
+    twice = again.filter("not alike").join(kinds.filter("n > 1").select(*keys, "around"), [*keys, "around"])
+    spans = again.filter("alike").select("doc_id", "copy", "first", "last").union(twice.select("doc_id", "copy", "first", "last"))
+    return spans, kinds.select("phrase", "one.*")
 
-    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _finer(docs: DataFrame, kinds: DataFrame, width: int, length: int) -> DataFrame:
+    """The same strings in phrases of ``width`` strings each; ``parent`` is the phrase they were in."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text, own in zip(batch["text"], batch["own"]):
+            ids, copies = batch["doc_id"].astype("Int64").array, batch["copy"].to_numpy()
+            found, size = [], 0
+            for i, (text, *own) in enumerate(zip(batch["text"], batch["phrases"], batch["triggers"], batch["firsts"], batch["lasts"])):
                 spans = Spans(_bytes(text))
-                own = pd.DataFrame([r if isinstance(r, dict) else r.asDict() for r in own])
-                for i in range(0, len(own), 2000):
-                    part = own.iloc[i:i + 2000]
-                    count = (part["last"] - part["first"] + 1).to_numpy()
-                    start = np.repeat(part["first"].to_numpy() - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
-                    at = np.repeat(np.arange(len(part)), count)
-                    yield pd.DataFrame({"phrase": part["phrase"].to_numpy()[at], "string": spans.of(start, start + length).astype(np.int64), "around": part["around"].to_numpy()[at],
-                                        "start": start, "single": part["single"].to_numpy()[at]})
-
-    ones = kinds.select("phrase", "around", (F.col("n") == 1).alias("single"), "one.*")
-    by_text = ones.groupBy("doc_id", "copy").agg(F.collect_list(F.struct("phrase", "around", "single", "first", "last")).alias("own"))
-    each = saved(_with_text(docs, by_text).select("text", "own").mapInPandas(strings, "phrase long, string long, around long, start long, single boolean"), "strings")
-    twice = each.groupBy("phrase", "string").agg(F.count("*").alias("n")).filter("n > 1").select("phrase", "string")
-    partly = each.filter("single").join(twice, ["phrase", "string"]).groupBy("phrase", "around").agg(F.min("start").alias("first"), F.max("start").alias("last"))
-    partly = partly.join(ones.filter("single").select("phrase", "around", "doc_id", "copy"), ["phrase", "around"]).select("doc_id", "copy", "first", "last")
-    # All strings of one trigger hold it, so that those between the outermost two leave no gap.
-    return full.union(partly).select("doc_id", "copy", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+                for at in range(0, len(own[0]), 2000):
+                    phrase, trigger, first, last = (np.asarray(x[at:at + 2000], np.int64) for x in own)
+                    row, *cores = _cores(spans, trigger, first, last, width, length)
+                    found.append((np.full(len(row), i), phrase[row], trigger[row], *cores))
+                    size += len(row)
+                    if size > 200_000:
+                        yield rows(ids, copies, found)
+                        found, size = [], 0
+            if found:
+                yield rows(ids, copies, found)
+
+    def rows(ids: pd.api.extensions.ExtensionArray, copies: np.ndarray, found: list[tuple]) -> pd.DataFrame:
+        at, parent, trigger, phrase, around, first, last = (np.concatenate(x) for x in zip(*found))
+        return pd.DataFrame({"doc_id": ids[at], "copy": copies[at], "parent": parent, "phrase": phrase.astype(np.int64), "around": around.astype(np.int64),
+                             "trigger": trigger, "first": first, "last": last})
+
+    by_text = kinds.groupBy("doc_id", "copy").agg(F.collect_list(F.struct("phrase", "trigger", "first", "last")).alias("own"))
+    columns = [F.col(f"own.{c}").alias(f"{c}s") for c in ("phrase", "trigger", "first", "last")]
+    schema = "doc_id long, copy long, parent long, phrase long, around long, trigger long, first long, last long"
+    return _with_text(docs, by_text).select("doc_id", "copy", "text", *columns).mapInPandas(cut, schema)
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """(doc_id, copy, start, end): stretches of bytes that repeated strings cover; they may overlap."""
+    spans, kinds = _sorted_out(saved(parsed(docs, length), "phrases"), ["phrase"], "phrases")
+    for width, name in ((BLOCK, "blocks"), (1, "strings")):
+        finer = saved(_finer(docs, kinds, width, length), name)
+        found, kinds = _sorted_out(finer, ["parent", "phrase"], name)
+        spans = spans.union(found)
+    return spans.select("doc_id", "copy", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
 
 
 def without_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
