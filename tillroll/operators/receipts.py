@@ -36,6 +36,33 @@ def receipt_payments(totals: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def till_reconciliation(lines: DataFrame, totals: DataFrame, payments: DataFrame) -> DataFrame:
+    """Bills against payments per store and day.
+
+    ``lines`` are all clean lines, those of cancelled receipts included; ``totals`` has the kept
+    receipts. Every payment falls on a bill, on a cancelled receipt, or on no receipt at all, so the
+    three tender sums add up to everything that was paid.
+    """
+    bills = totals.select(*RK, dec(rnd("net_total")).alias("net"), F.lit(True).alias("bill"))
+    known = lines.select(*RK).distinct().join(bills, RK, "left").withColumn("known", F.lit(True))
+    paid = payments.groupBy(*RK).agg(F.count("*").alias("n"), dsum("tender_amt").alias("paid"))
+    rows = known.join(paid, RK, "full")
+    bill, orphan = F.col("bill").isNotNull(), F.col("known").isNull()
+
+    def tender(where: F.Column) -> F.Column:
+        return rnd(F.coalesce(F.sum(F.when(where, F.col("paid"))), dec(F.lit(0))))
+
+    return rows.where(bill | F.col("n").isNotNull()).groupBy("store_name", "business_date").agg(
+        F.count("bill").alias("receipts"),
+        rnd(F.coalesce(F.sum("net"), dec(F.lit(0)))).alias("net_sales"),
+        F.count_if(bill & F.col("n").isNull()).alias("unpaid_receipts"),
+        tender(bill).alias("tendered"),
+        tender(~bill & ~orphan).alias("cancelled_tender"),
+        F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("long").alias("orphan_payments"),
+        tender(orphan).alias("orphan_tender"),
+    )
+
+
 def receipt_base(kept: DataFrame) -> DataFrame:
     """Per kept receipt: amount, promotion discount, service, tax split by takeaway, item amount, qty."""
     takeaway = F.col("take_away_item") == "Y"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import month_label, period_label
+from tillroll.functions.calendar import iso_week_label, month_label, period_label
 from tillroll.functions.money import dec, dsum, ratio, rnd
 from tillroll.functions.rules import brand_of, discount_qty
 from tillroll.functions.text import utrim
@@ -190,13 +190,19 @@ PRODUCT_COLUMNS = ["period", "outlet", "item_name", "category", "sales", "transa
                    "bill_sales", "sales_ratio", "tc_ratio", "qty_ratio", "wastage_ratio", "level"]
 
 
+def store_brands(kept: DataFrame) -> DataFrame:
+    """One brand per store: that of the greatest source among all its lines."""
+    return kept.groupBy("store_name").agg(brand_of(F.max("source_database")).alias("brand"))
+
+
 def product_outlet_rows(lines_cat: DataFrame, payments: DataFrame, totals: DataFrame,
-                        grain: str = "monthly") -> tuple[DataFrame, DataFrame]:
+                        grain: str = "monthly", brands: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Product report inputs at a grain: outlet rows (period, store, item, category) and
     outlet totals (period, store) with distinct receipts.
 
     Sales are gross ``sub_total``; bill sales adds the receipt net once per line; wastage is
-    the quantity of receipts settled with a WASTAGE tender.
+    the quantity of receipts settled with a WASTAGE tender. ``brands`` gives each store one
+    brand; without it a row has the brand of the greatest source among its own lines.
     """
     period = period_label(F.col("business_date"), grain).alias("period")
     w_rk = wastage_receipts(payments).withColumn("is_w", F.lit(True))
@@ -218,18 +224,22 @@ def product_outlet_rows(lines_cat: DataFrame, payments: DataFrame, totals: DataF
         F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("tx"), F.sum("qty").alias("qty"),
         F.sum("wastage").alias("wastage"), F.sum("bill").alias("bill"), brand_of(F.max("src")).alias("brand"),
     )
+    if brands is not None:
+        outlet = outlet.drop("brand").join(brands, "store_name")
     outlet_receipts = lines.select("period", *RK).distinct().groupBy("period", "store_name").agg(
         F.count(F.lit(1)).alias("o_tx")
     )
     return outlet, outlet_receipts
 
 
-def product_report_from(outlet: DataFrame, outlet_receipts: DataFrame, grain: str = "monthly") -> DataFrame:
+def product_report_from(outlet: DataFrame, outlet_receipts: DataFrame, grain: str = "monthly",
+                        bill_share: bool = False) -> DataFrame:
     """Product report from its outlet rows: four shares within the outlet (brand) rows of a
-    period, and '<brand> All' rows summing the outlet rows."""
+    period, and '<brand> All' rows summing the outlet rows. ``bill_share`` adds ``bill_ratio``,
+    the share of the summed bill sales."""
     outlet_tot = outlet.groupBy("period", "store_name").agg(
         F.sum("sales").alias("o_sales"), F.sum("qty").alias("o_qty"), F.sum("wastage").alias("o_w"),
-        F.max("brand").alias("brand"),
+        F.sum("bill").alias("o_bill"), F.max("brand").alias("brand"),
     ).join(outlet_receipts, ["period", "store_name"], "inner")
 
     def finish(df, outlet_col, level):
@@ -244,6 +254,7 @@ def product_report_from(outlet: DataFrame, outlet_receipts: DataFrame, grain: st
             rnd(ratio(F.col("tx"), F.col("o_tx")), 2).alias("tc_ratio"),
             rnd(ratio(F.col("qty"), F.col("o_qty")), 2).alias("qty_ratio"),
             rnd(ratio(F.col("wastage"), F.col("o_qty") + F.col("o_w")), 2).alias("wastage_ratio"),
+            *([rnd(ratio(F.col("bill"), F.col("o_bill")), 2).alias("bill_ratio")] if bill_share else []),
             F.lit(level).alias("level"),
         )
 
@@ -255,7 +266,7 @@ def product_report_from(outlet: DataFrame, outlet_receipts: DataFrame, grain: st
     )
     brand_tot = outlet_tot.groupBy("period", "brand").agg(
         F.sum("o_sales").alias("o_sales"), F.sum("o_qty").alias("o_qty"), F.sum("o_w").alias("o_w"),
-        F.sum("o_tx").alias("o_tx"),
+        F.sum("o_tx").alias("o_tx"), F.sum("o_bill").alias("o_bill"),
     )
     brand_rows = finish(brand.join(brand_tot, ["period", "brand"], "inner"), _brand_label(F.col("brand")), "brand")
     out = outlet_rows.unionByName(brand_rows)
@@ -315,14 +326,18 @@ def promotion_matches(matched: DataFrame) -> DataFrame:
     )
 
 
-def promotion_report(matched: DataFrame, grain: str = "monthly") -> DataFrame:
+def promotion_report(matched: DataFrame, grain: str = "monthly", sum_rounded: bool = False) -> DataFrame:
     """Per promotion, period and outlet: sales, transactions, quantity by name with shares,
-    an 'All'/'All' row per period and a 'SUMMARY'/'All'/'Total' row per promotion."""
+    an 'All'/'All' row per period and a 'SUMMARY'/'All'/'Total' row per promotion.
+
+    Weeks are labelled by ISO week alone. With ``sum_rounded`` the 'All' rows add up the amounts as shown.
+    """
+    period = iso_week_label("business_date") if grain == "weekly" else period_label("business_date", grain)
     prods = F.coalesce(F.size(F.col("products")), F.lit(0))
     discs = F.coalesce(F.size(F.col("discounts")), F.lit(0))
     name = F.when((discs > 0) & (prods <= 0), F.col("disc_name")).otherwise(F.col("item_name"))
     m = matched.select(
-        "promotion_id", period_label(F.col("business_date"), grain if grain != "period" else "period").alias("period"),
+        "promotion_id", period.alias("period"),
         *RK, name.alias("name"), "sub_total", "qty",
     ).where(F.col("name").isNotNull() & (utrim("name") != ""))
     per_receipt = m.groupBy("promotion_id", "period", *RK, "name").agg(
@@ -340,7 +355,8 @@ def promotion_report(matched: DataFrame, grain: str = "monthly") -> DataFrame:
         rnd(ratio(F.col("tx"), F.sum("tx").over(w)), 2).alias("tc_ratio"),
         rnd(ratio(F.col("qty"), F.sum("qty").over(w)), 2).alias("qty_ratio"),
     )
-    month = detail.groupBy("promotion_id", "period").agg(
+    shown = detail.withColumns({"sales": dec(rnd("sales", 1)), "qty": dec(rnd(dec("qty"), 1))}) if sum_rounded else detail
+    month = shown.groupBy("promotion_id", "period").agg(
         F.sum("sales").alias("sales"), F.sum("tx").alias("tx"), F.sum("qty").alias("qty")
     )
     month_rows = month.select(
@@ -398,6 +414,25 @@ def outlet_average(report_period: DataFrame, active: DataFrame) -> DataFrame:
                     "sales_ratio", "tc_ratio", "level")
 
 
+def brand_summary(report: DataFrame, active: DataFrame, days: int, measures: list[str], order: list[F.Column]) -> DataFrame:
+    """Brand rows of a period report per trading day and active store, with their display position.
+
+    ``measures`` are divided by the days, then by the brand's active stores, and rounded to one
+    decimal each time. A brand without active stores is divided by the number of all stores.
+    ``order`` sorts by the report's own values, before division.
+    """
+    stores = active.where(F.col("brand") != "ALL").select(_brand_label(F.col("brand")).alias("outlet"), F.col("active_stores").alias("_n"))
+    every = active.where(F.col("brand") == "ALL").agg(F.max("active_stores")).first()[0] or 1
+    rows = with_positions(report.where(F.col("level") == "brand").drop("level").join(stores, "outlet", "left"), order)
+    count = F.coalesce("_n", F.lit(every)).cast("decimal(12,0)")
+
+    def per(c: str) -> F.Column:
+        daily = F.round(dec(c) / F.lit(max(days, 1)).cast("decimal(12,0)"), 1)
+        return rnd(daily / count, 1).alias(c)
+
+    return rows.select("position", *[per(c) if c in measures else c for c in report.columns if c != "level"])
+
+
 def totals_only(report: DataFrame) -> DataFrame:
     """Only outlet TOTAL and '<brand> All' rows; every row if the report has none."""
     flag = (F.col("payment_type") == TOTAL) | F.col("outlet").endswith(" All")

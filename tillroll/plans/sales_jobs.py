@@ -235,6 +235,57 @@ def promotion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.promotion_report(matched, "monthly")
 
 
+def discount_report_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discounts per outlet and week."""
+    s = SalesInputs(spark, data_dir)
+    return rp.discount_report(rp.discount_daily(s.kept, s.totals), "weekly")
+
+
+def _product_report(s: SalesInputs, grain: str) -> DataFrame:
+    rows = rp.product_outlet_rows(sl.with_category(s.kept, s.items), s.payments, s.totals, grain, rp.store_brands(s.kept))
+    stage = work_dir(s.spark, "intermediate", fresh=True)
+    outlet, receipts = (sinks.materialize(df, f"{stage}/{name}") for df, name in zip(rows, ("product_rows", "outlet_receipts")))
+    return rp.product_report_from(outlet, receipts, grain, bill_share=True)
+
+
+def product_report_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product sales per outlet and week, with the share of bill sales."""
+    return _product_report(SalesInputs(spark, data_dir), "weekly")
+
+
+def promotion_report_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each promotion sold per outlet and week."""
+    stage = work_dir(spark, "intermediate", fresh=True)
+    matched = sinks.materialize(_promotion_lines(SalesInputs(spark, data_dir)), f"{stage}/promotion_lines")
+    return rp.promotion_report(matched, "weekly", sum_rounded=True)
+
+
+def _trading_days(kept: DataFrame) -> int:
+    return kept.agg(F.count_distinct("business_date")).first()[0]
+
+
+def discount_brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discounts of each brand per trading day and active store."""
+    s = SalesInputs(spark, data_dir)
+    report = rp.discount_report(rp.discount_daily(s.kept, s.totals), "period")
+    return rp.brand_summary(report, sl.active_stores(s.kept), _trading_days(s.kept), ["discount_sales", "quantity", "transactions"],
+                            [F.asc("outlet"), F.asc("discount_sales"), F.asc_nulls_last("discount_name")])
+
+
+def product_brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product sales of each brand per trading day and active store."""
+    s = SalesInputs(spark, data_dir)
+    return rp.brand_summary(_product_report(s, "period"), sl.active_stores(s.kept), _trading_days(s.kept),
+                            ["sales", "transactions", "quantity", "wastage", "bill_sales"],
+                            [F.asc("outlet"), F.asc_nulls_last("item_name"), F.asc_nulls_last("category")])
+
+
+def till_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpaid bills, money taken on cancelled bills and payments without a bill, per store and day."""
+    s = SalesInputs(spark, data_dir)
+    return rc.till_reconciliation(s.clean_lines, s.totals, s.payments)
+
+
 def daily_average(spark: SparkSession, data_dir: str, date_range=AVERAGE_RANGE) -> DataFrame:
     s = SalesInputs(spark, data_dir)
     lo, hi = date_range
