@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.rules import CHANNELS, INCLUSIVE_TAX_RATE, JOURNAL_TENDER_WORDS, TERMINAL_CHANNELS
-from tillroll.functions.text import contains_any, first_number_in, parse_amount, upper_trim, utrim
+from tillroll.functions.text import blank_to_null, contains_any, first_number_in, parse_amount, upper_trim, utrim
+from tillroll.operators.sales import line_net
 from tillroll.operators.scans import carry_forward
 
 RECEIPT = ["file", "receipt_row"]
@@ -377,10 +378,30 @@ def journal_as_sales(lines: DataFrame, summary: DataFrame) -> DataFrame:
         "qty", "sub_total", "item_sub_total", "disc_amt", "pro_disc_amt", "svc_amt", "tax_amt", "take_away_item",
         "order_channel",
         F.when(inclusive, F.col("sub_total") / F.lit(1 + INCLUSIVE_TAX_RATE)).otherwise(F.col("sub_total")).alias("net_amount"),
-        "file", "receipt_row", "store_code", "date",
+        "file", "receipt_row", "store_code", "date", "category_code",
     )
 
 
+SALES_UNION_COLUMNS = ["source_database", "store_name", "sales_no", "business_date", "item_no", "item_name", "category_code", "disc_name",
+                       "take_away_item", "order_channel", "qty", "sub_total", "item_sub_total", "disc_amt", "pro_disc_amt", "svc_amt",
+                       "tax_amt", "net_amount", "c_date", "order_datetime"]
+
+
+def sales_union(kept: DataFrame, as_sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Point-of-sale lines (with category) and journal lines as one table; returns (lines, undated journal lines).
+
+    Journal lines keep their own net amount. Point-of-sale lines have none, so theirs follows from
+    the amounts and the tax rule of their source.
+    """
+    pos = kept.withColumns({"order_channel": F.lit(None).cast("string"), "net_amount": line_net(kept).cast("double")})
+    journal = as_sales.withColumns({
+        "business_date": F.to_date("c_date"), "order_datetime": F.lit(None).cast("timestamp_ntz"),
+        "item_no": blank_to_null(F.col("item_no")), "disc_name": blank_to_null(F.col("disc_name")),
+    })
+    dated = journal.where(F.col("c_date").isNotNull())
+    return pos.select(*SALES_UNION_COLUMNS).unionByName(dated.select(*SALES_UNION_COLUMNS)), journal.where(F.col("c_date").isNull())
+
+
 def store_channel_summary(as_sales: DataFrame) -> DataFrame:
     """Per journal store: receipts and sales by order channel, service, net of tax, totals, span."""
     l = as_sales.where((F.col("sub_total") > 0) & (F.coalesce(F.col("item_name"), F.lit("")) != "Stock"))

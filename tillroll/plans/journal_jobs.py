@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators import journal as jr
+from tillroll.operators import sales as sl
+from tillroll.plans.sales_inputs import SalesInputs
 from tillroll.session import work_dir
-from tillroll.sources import snapshots
+from tillroll.sources import sinks, snapshots
 from tillroll.sources.tables import read_table
 
 JOURNAL_TABLES = ["receipts", "lines", "payments"]
@@ -85,7 +87,17 @@ def _as_sales(p: jr.JournalParse) -> DataFrame:
 
 
 def journal_as_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _as_sales(staged(spark, data_dir)).drop("file", "receipt_row", "store_code", "date")
+    return _as_sales(staged(spark, data_dir)).drop("file", "receipt_row", "store_code", "date", "category_code")
+
+
+def journal_sales_union(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All sales in one table, from tills and journals; undated journal lines go to ``rejected_lines`` under ``out_dir``."""
+    out_dir = out_dir or work_dir(spark, "sales_union", fresh=True)
+    s = SalesInputs(spark, data_dir)
+    as_sales = sinks.materialize(_as_sales(staged(spark, data_dir)), f"{out_dir}/journal_lines")
+    lines, rejected = jr.sales_union(sl.with_category(s.kept, s.items), as_sales)
+    sinks.materialize(rejected, f"{out_dir}/rejected_lines")
+    return lines
 
 
 def store_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:

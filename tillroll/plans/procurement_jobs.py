@@ -261,7 +261,7 @@ def write_order_packs(lines: DataFrame, week: Week, out_dir: str) -> None:
     """One pack per (week, supplier) and one per (week, outlet); a rerun replaces that week only."""
     packs = lines.withColumn("week_start", F.lit(week.start).cast("string"))
     for by in ("supplier", "outlet"):
-        (packs.repartition("week_start", by).write.mode("overwrite")
+        (packs.hint("rebalance", F.col("week_start"), F.col(by)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("week_start", by).parquet(f"{out_dir}/by_{by}"))
 
@@ -275,6 +275,18 @@ def weekly_order_packs(spark: SparkSession, data_dir: str, out_dir: str | None =
     return pack_manifest(lines, week)
 
 
+def order_pack_contents(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        week: Week | None = None) -> DataFrame:
+    """Write the week's order packs and return their rows as read back, each order line once."""
+    week = week or Week()
+    out_dir = out_dir or work_dir(spark, "order_packs", fresh=True)
+    lines = sinks.materialize(_order_lines(spark, data_dir, week), f"{out_dir}/_lines")
+    write_order_packs(lines, week, out_dir)
+    schema = lines.withColumn("week_start", F.lit(week.start)).schema  # names of digits stay text
+    packs = spark.read.schema(schema).parquet(f"{out_dir}/by_supplier").where(F.col("week_start") == F.lit(week.start))
+    return packs.select("week_start", "supplier", "outlet", "product", "delivery_date", "qty", "file", "sheet")
+
+
 def weekly_procurement_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            week: Week | None = None) -> DataFrame:
     """Pick order mail, record it in the ledger, consolidate forms by supplier, check coverage,

@@ -36,8 +36,11 @@ TENDER_ANALYSIS = ("GRABPAY", "NETS")
 AVERAGE_RANGE = (dt.date(2024, 2, 1), dt.date(2024, 2, 29))
 
 
-def conform_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SalesInputs(spark, data_dir).clean_lines
+def conform_sales_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean lines; rows without a date are written as they came to ``rejected_lines`` under ``out_dir``."""
+    lines, rejected = sl.conform_lines(SalesInputs(spark, data_dir).raw_lines)
+    sinks.materialize(rejected, f"{out_dir or work_dir(spark, 'conformed', fresh=True)}/rejected_lines")
+    return lines
 
 
 def drop_cancelled_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,9 +156,11 @@ def report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sl.report_totals(detail_report(spark, data_dir))
 
 
-def paid_with_tenders(spark: SparkSession, data_dir: str, tenders=TENDER_ANALYSIS) -> DataFrame:
+def paid_with_tenders(spark: SparkSession, data_dir: str, tenders=TENDER_ANALYSIS, out_dir: str | None = None) -> DataFrame:
+    """Lines of the receipts paid with ``tenders``; all payments of these receipts are written to ``payments`` under ``out_dir``."""
     s = SalesInputs(spark, data_dir)
-    lines, _payments = sl.paid_with(s.kept, s.raw_payments, list(tenders))
+    lines, payments = sl.paid_with(s.kept, s.raw_payments, list(tenders))
+    sinks.materialize(payments, f"{out_dir or work_dir(spark, 'paid_with_tenders', fresh=True)}/payments")
     return lines
 
 
