@@ -101,3 +101,13 @@ def test_order_forms_to_lines_and_checklist(spark):
         ("Harbor Seafood", "D02"): ("warning", "sheet resolves elsewhere"),
         ("Kumo", None): ("failed", "Supplier file not found"),
     }
+
+
+def test_an_emptied_later_block_overrides_the_earlier_one(spark):
+    f, s = "Amberfield_Week11_u1.xlsx", "Harbor Seafood"
+    later = [cell(f, s, 20, 2, "description"), *[cell(f, s, 20, 6 + i, num=float(45362 + i)) for i in range(7)],
+             cell(f, s, 21, 2, "Salmon"), cell(f, s, 21, 6, num=0.0)]
+    cells = spark.createDataFrame(form(f, s, "AMBERFIELD", [("Salmon", [2.0]), ("Tuna", [1.0])]) + later, WORKBOOK_CELLS)
+    week = dt.date(2024, 3, 11)
+    lines = pr.order_lines(cells, pr.sheets_with_orders(cells, week), week)
+    assert [(r["product"], r.qty) for r in lines.collect()] == [("Tuna", 1.0)]

@@ -98,8 +98,8 @@ def order_lines(cells: DataFrame, sheets: DataFrame, week_start: dt.date) -> Dat
 
     A block opens at 'description' in B and runs over the following rows up to the first
     row without a B value; total rows (E holds 'total') are skipped. A product in several
-    blocks of a sheet takes the block opening lowest on the sheet. Per (outlet, supplier)
-    only the sheet of the greatest file name counts.
+    blocks of a sheet takes the block opening lowest on the sheet, even if that one orders
+    nothing. Per (outlet, supplier) only the sheet of the greatest file name counts.
     """
     week_end = week_start + dt.timedelta(days=6)
     chosen = sheets.groupBy("outlet", "supplier").agg(F.max(F.struct("file", "sheet")).alias("s")).select(
@@ -121,6 +121,8 @@ def order_lines(cells: DataFrame, sheets: DataFrame, week_start: dt.date) -> Dat
         b.where(F.col("block_row").isNotNull() & (F.col("row_no") > F.col("block_row")))
         .join(totals, [*SHEET, "row_no"], "left_anti")
         .select(*SHEET, "row_no", "block_row", F.col("b_text").alias("product"))
+        .withColumn("_win", F.max("block_row").over(Window.partitionBy(*SHEET, "product")))
+        .where(F.col("block_row") == F.col("_win")).drop("_win")
     )
     desc_rows = b.where(is_desc).select(*SHEET, F.col("row_no").alias("date_row"))
     lo, hi = DAY_COLUMNS
@@ -137,8 +139,6 @@ def order_lines(cells: DataFrame, sheets: DataFrame, week_start: dt.date) -> Dat
         .join(dates, [*SHEET, "block_row", "col_no"], "inner")
         .where(F.col("qty") > 0)
     )
-    w_prod = Window.partitionBy(*SHEET, "product")
-    lines = lines.withColumn("_win", F.max("block_row").over(w_prod)).where(F.col("block_row") == F.col("_win"))
     per = lines.groupBy(*SHEET, "product", "delivery_date").agg(F.max_by("qty", "row_no").alias("qty"))
     return per.join(chosen, SHEET, "inner").select(
         "outlet", "supplier", "file", "sheet", "product", "delivery_date", "qty"
