@@ -111,3 +111,20 @@ def test_an_emptied_later_block_overrides_the_earlier_one(spark):
     week = dt.date(2024, 3, 11)
     lines = pr.order_lines(cells, pr.sheets_with_orders(cells, week), week)
     assert [(r["product"], r.qty) for r in lines.collect()] == [("Tuna", 1.0)]
+
+
+def test_changed_quantities_of_any_week_and_block(spark):
+    cells = form("Birchgate_Week11.xlsx", " Harbor ", "Birchgate", [("Salmon", [1.0, 2.0, 0.0, "4"])])
+    marks = {6: "ffffff00 ", 8: "FFFFFF00", 9: "FFF0F032"}  # by column; 7 is unmarked, 8 orders nothing
+    cells = [c[:8] + (marks.get(c[4]),) + c[9:] if c[3] == 12 else c for c in cells]
+    got = pr.amended_quantities(spark.createDataFrame(cells, WORKBOOK_CELLS), 2024).collect()
+    assert {(r.outlet, r.supplier, r.product, str(r.delivery_date), r.qty) for r in got} == {
+        ("Birchgate", "HARBOR", "Salmon", "2024-03-11", 1.0), ("Birchgate", "HARBOR", "Salmon", "2024-03-14", 4.0)}
+
+
+def test_every_supplier_and_every_file_is_listed(spark):
+    suppliers = spark.createDataFrame([("Harbor",), ("Tidy Foods",), ("Late",)], "supplier string")
+    files = spark.createDataFrame([("HARBOR_Week11.xlsx",), ("New_TidyFoods.xlsx",), ("Other.xlsx",)], "file string")
+    got = {(r.supplier, r.file, r.match) for r in pr.match_supplier_files(suppliers, files).collect()}
+    assert got == {("Harbor", "HARBOR_Week11.xlsx", "prefix"), ("Tidy Foods", "New_TidyFoods.xlsx", "contains"),
+                   ("Late", None, "missing"), (None, "Other.xlsx", "unmatched")}

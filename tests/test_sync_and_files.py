@@ -1,6 +1,7 @@
 """Day-partitioned sync, streaming merge, snapshots and the spreadsheet reader."""
 
 import datetime as dt
+import glob
 import io
 import os
 import zipfile
@@ -68,6 +69,32 @@ def test_a_date_as_upper_bound_includes_its_day(spark):
     assert [r.sales_no for r in sync.extract_range(rows, "c_date", until=dt.date(2024, 3, 2)).collect()] == ["1"]
 
 
+def test_repair_keeps_the_good_rows_of_a_broken_day(spark, scratch):
+    store = os.path.join(scratch, "store")
+    source = lines(spark, [row("S", "1", 1), row("S", "2", 2)])
+    sync.upsert_day_partitions(source, store, POS_LINES, "c_date")
+    for path in glob.glob(os.path.join(store, "partition_day=2024-03-01", "*.parquet")):
+        with open(path, "wb") as fh:
+            fh.write(b"made up for the test: not a table file")
+    gone = sync.with_partition_day(lines(spark, [row("S", "9", 1)]), "c_date")  # no longer in the source
+    gone.write.mode("append").partitionBy(sync.PARTITION).parquet(store)
+    report = sync.repair_partitions(spark, store, source, POS_LINES, "c_date").collect()
+    assert {(r.partition_day, r.repaired) for r in report} == {("2024-03-01", True), ("2024-03-02", False)}
+    assert {r.sales_no for r in sync.read_store(spark, store, POS_LINES).collect()} == {"1", "2", "9"}
+
+
+def test_backfill_merges_only_its_range_from_sources_with_other_columns(spark, scratch):
+    store = os.path.join(scratch, "store")
+    sync.upsert_day_partitions(lines(spark, [row("S", "0", 9)]), store, POS_LINES, "c_date")
+    a = lines(spark, [row("A", "1", 1), row("A", "1", 1), row("A", "2", 3), row("A", "3", 4), row("A", "4", None)])
+    extracts = {"ONE": a.drop("source_database"), "TWO": a.drop("source_database", "item_no")}
+    for order in (extracts, dict(reversed(extracts.items()))):
+        out = sync.backfill_range(order, store, POS_LINES, "c_date", dt.date(2024, 3, 1), dt.date(2024, 3, 3))
+        assert {(r.source_database, r.sales_no, r.item_no) for r in out.collect()} == {
+            ("SRC_QUICK", "0", "I1"), ("ONE", "1", "I1"), ("ONE", "2", "I1"), ("TWO", "1", None), ("TWO", "2", None)}
+        assert out.count() == 5
+
+
 def test_a_table_of_part_files_is_streamed(spark, scratch):
     lines(spark, [row("S", "1", 1), row("S", "2", 2)]).repartition(2).write.parquet(os.path.join(scratch, "in", "pos_lines.parquet"))
     out = st.merge_lines_stream(spark, os.path.join(scratch, "in"), os.path.join(scratch, "s"), os.path.join(scratch, "c"), "pos_lines.parquet")

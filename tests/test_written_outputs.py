@@ -46,3 +46,25 @@ def test_sales_union_holds_both_kinds_of_lines(spark, odd, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/rejected_lines").count() == journal.where("c_date is null").count()
     takeaway = union.where("order_channel = 'TAKEAWAY'").select(F.max(F.abs(F.col("net_amount") * 1.09 - F.col("sub_total")))).first()[0]
     assert takeaway is not None and takeaway < 1e-6
+
+
+def test_supplies_orders_add_up_to_the_monthly_quantities(spark, odd, tmp_path):
+    lines = procurement_jobs.monthly_supplies_run(spark, odd, str(tmp_path))
+    key = ["file", "supplier", F.upper("outlet").alias("outlet")]
+    total = {(r.file, r.supplier, r.outlet): r.q for r in lines.groupBy(*key).agg(F.round(F.sum("qty"), 6).alias("q")).collect()}
+    orders = procurement_jobs.monthly_supply_orders(spark, odd).select(*key, F.round("quantity", 6).alias("q")).collect()
+    assert total == {(r.file, r.supplier, r.outlet): r.q for r in orders} and total
+    procurement_jobs.monthly_supplies_run(spark, odd, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/orders").count() == lines.count()
+
+
+def test_combined_reports_cover_outlets_of_both_systems(spark, odd, tmp_path):
+    report = journal_jobs.combined_report_run(spark, odd, str(tmp_path))
+    lines = spark.read.parquet(f"{tmp_path}/_lines")
+    outlets = {r.outlet for r in report.where("level = 'outlet_total'").select("outlet").distinct().collect()}
+    assert outlets == {r.store_name for r in lines.select("store_name").distinct().collect()}
+    sold = lines.agg(F.sum("net_amount")).first()[0]
+    billed = report.where("level = 'outlet_total'").agg(F.sum("bill_sales")).first()[0]
+    assert abs(sold - billed) < 0.06 * report.count()
+    for name in ("discount_report", "product_report", "promotion_report"):
+        assert "outlet" in spark.read.parquet(f"{tmp_path}/{name}").columns

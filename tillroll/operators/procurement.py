@@ -93,19 +93,8 @@ def _has_value(df: DataFrame) -> F.Column:
     return (F.coalesce(utrim("text"), F.lit("")) != "") | F.col("num").isNotNull() | F.col("ts").isNotNull()
 
 
-def order_lines(cells: DataFrame, sheets: DataFrame, week_start: dt.date) -> DataFrame:
-    """Unpivot order blocks of the given sheets into (outlet, supplier, product, date, qty).
-
-    A block opens at 'description' in B and runs over the following rows up to the first
-    row without a B value; total rows (E holds 'total') are skipped. A product in several
-    blocks of a sheet takes the block opening lowest on the sheet, even if that one orders
-    nothing. Per (outlet, supplier) only the sheet of the greatest file name counts.
-    """
-    week_end = week_start + dt.timedelta(days=6)
-    chosen = sheets.groupBy("outlet", "supplier").agg(F.max(F.struct("file", "sheet")).alias("s")).select(
-        "outlet", "supplier", F.col("s.file").alias("file"), F.col("s.sheet").alias("sheet")
-    )
-    forms = order_forms(cells).join(chosen.select(*SHEET), SHEET, "left_semi")
+def _blocks(forms: DataFrame) -> DataFrame:
+    """Rows of order blocks: (file, sheet, row_no, b_text, block_row); the block's first row is its header."""
     b = forms.where((F.col("col_no") == 2) & _has_value(forms)).select(
         *SHEET, "row_no", utrim("text").alias("b_text")
     ).dropDuplicates([*SHEET, "row_no"])
@@ -114,30 +103,52 @@ def order_lines(cells: DataFrame, sheets: DataFrame, week_start: dt.date) -> Dat
     is_desc = F.lower(F.coalesce(F.col("b_text"), F.lit(""))) == "description"
     w_island = Window.partitionBy(*SHEET, "_island").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
     b = b.withColumn("block_row", F.max(F.when(is_desc, F.col("row_no"))).over(w_island))
+    return b.where(F.col("block_row").isNotNull()).drop("_island")
+
+
+def _product_rows(forms: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The product rows of blocks, without totals: (file, sheet, row_no, block_row, product)."""
     totals = forms.where((F.col("col_no") == 5) & F.lower(F.coalesce("text", F.lit(""))).contains("total")).select(
         *SHEET, "row_no"
     ).distinct()
-    block_rows = (
-        b.where(F.col("block_row").isNotNull() & (F.col("row_no") > F.col("block_row")))
-        .join(totals, [*SHEET, "row_no"], "left_anti")
-        .select(*SHEET, "row_no", "block_row", F.col("b_text").alias("product"))
-        .withColumn("_win", F.max("block_row").over(Window.partitionBy(*SHEET, "product")))
-        .where(F.col("block_row") == F.col("_win")).drop("_win")
-    )
-    desc_rows = b.where(is_desc).select(*SHEET, F.col("row_no").alias("date_row"))
-    lo, hi = DAY_COLUMNS
-    dates = (
-        forms.where(F.col("col_no").between(lo, hi))
-        .join(desc_rows.withColumnRenamed("date_row", "row_no"), [*SHEET, "row_no"], "inner")
-        .select(*SHEET, F.col("row_no").alias("block_row"), "col_no", _cell_date(week_start).alias("delivery_date"))
-        .where(F.col("delivery_date").between(F.lit(week_start), F.lit(week_end)))
+    return blocks.where(F.col("row_no") > F.col("block_row")).join(totals, [*SHEET, "row_no"], "left_anti").select(
+        *SHEET, "row_no", "block_row", F.col("b_text").alias("product")
     )
+
+
+def _block_quantities(forms: DataFrame, blocks: DataFrame, rows: DataFrame, near: dt.date) -> DataFrame:
+    """The dated quantity cells of product rows, with their fill; text dates take the year nearest to ``near``."""
+    days = forms.where(F.col("col_no").between(*DAY_COLUMNS))
+    headers = blocks.where(F.col("row_no") == F.col("block_row")).select(*SHEET, "row_no")
+    dates = days.join(headers, [*SHEET, "row_no"], "inner").select(
+        *SHEET, F.col("row_no").alias("block_row"), "col_no", _cell_date(near).alias("delivery_date")
+    ).where(F.col("delivery_date").isNotNull())
     qty = F.coalesce(F.col("num"), try_double(F.col("text")))
-    qcells = forms.where(F.col("col_no").between(lo, hi)).select(*SHEET, "row_no", "col_no", qty.alias("qty"))
-    lines = (
-        qcells.join(block_rows, [*SHEET, "row_no"], "inner")
+    return (
+        days.select(*SHEET, "row_no", "col_no", qty.alias("qty"), "fill")
+        .join(rows, [*SHEET, "row_no"], "inner")
         .join(dates, [*SHEET, "block_row", "col_no"], "inner")
-        .where(F.col("qty") > 0)
+    )
+
+
+def order_lines(cells: DataFrame, sheets: DataFrame, week_start: dt.date) -> DataFrame:
+    """Unpivot order blocks of the given sheets into (outlet, supplier, product, date, qty).
+
+    A block opens at 'description' in B and runs over the following rows up to the first
+    row without a B value; total rows (E holds 'total') are skipped. A product in several
+    blocks of a sheet takes the block opening lowest on the sheet, even if that one orders
+    nothing. Per (outlet, supplier) only the sheet of the greatest file name counts.
+    """
+    week_end = week_start + dt.timedelta(days=6)
+    chosen = sheets.groupBy("outlet", "supplier").agg(F.max(F.struct("file", "sheet")).alias("s")).select(
+        "outlet", "supplier", F.col("s.file").alias("file"), F.col("s.sheet").alias("sheet")
+    )
+    forms = order_forms(cells).join(chosen.select(*SHEET), SHEET, "left_semi")
+    blocks = _blocks(forms)
+    last = F.max("block_row").over(Window.partitionBy(*SHEET, "product"))
+    rows = _product_rows(forms, blocks).withColumn("_win", last).where(F.col("block_row") == F.col("_win")).drop("_win")
+    lines = _block_quantities(forms, blocks, rows, week_start).where(
+        F.col("delivery_date").between(F.lit(week_start), F.lit(week_end)) & (F.col("qty") > 0)
     )
     per = lines.groupBy(*SHEET, "product", "delivery_date").agg(F.max_by("qty", "row_no").alias("qty"))
     return per.join(chosen, SHEET, "inner").select(
@@ -159,24 +170,23 @@ def supplier_outlet_map(sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
 AMENDMENT_FILL = "FFFFFF00"
 
 
-# Other yellow shades that the loose mode also takes as amendment marks.
-LOOSE_FILLS = ("FFFFFF00", "FFFFFF66", "FFFFC000", "FFFFFF99", "FFFFEB9C")
+# Yellow shades with which outlets mark a changed quantity.
+YELLOW_FILLS = ("FFFF00", "FFFFFF00", "FF00FF00", "FFD966", "FFF200", "FFEB9C", "FFE066", "FFD700", "FFE135", "FFD800", "FFE100")
 
 
-def _is_yellowish(fill: F.Column) -> F.Column:
-    """R and G above 200 and B below 100 in an ARGB colour."""
-    hexs = F.substring(fill, 3, 6)
-    ch = lambda i: F.conv(F.substring(hexs, i, 2), 16, 10).cast("int")
-    return F.coalesce((F.length(fill) == 8) & (ch(1) > 200) & (ch(3) > 200) & (ch(5) < 100), F.lit(False))
+def _is_yellow(fill: F.Column) -> F.Column:
+    """A listed shade, or an opaque ARGB colour with much red and green and little blue."""
+    red, green, blue = (F.conv(F.substring(fill, i, 2), 16, 10).cast("int") for i in (3, 5, 7))
+    return fill.isin(*YELLOW_FILLS) | (fill.rlike("^FF[0-9A-F]{6}$") & (red > 200) & (green > 200) & (blue < 100))
 
 
 def amended_sheets(cells: DataFrame, mode: str = "strict") -> DataFrame:
     """Visible order sheets with amendment marks: any cell filled pure yellow ('strict'), or
-    ('loose') a quantity cell (columns F-L) in a listed yellow shade or a yellowish colour."""
+    ('loose') a quantity cell (columns F-L) in any yellow mark."""
     fill = upper_trim("fill")
     if mode == "loose":
         lo, hi = DAY_COLUMNS
-        cond = F.col("col_no").between(lo, hi) & (fill.isin(*LOOSE_FILLS) | _is_yellowish(fill))
+        cond = F.col("col_no").between(lo, hi) & _is_yellow(fill)
     else:
         cond = fill == AMENDMENT_FILL
     y = order_forms(cells).where(cond)
@@ -185,6 +195,22 @@ def amended_sheets(cells: DataFrame, mode: str = "strict") -> DataFrame:
     )
 
 
+def amended_quantities(cells: DataFrame, year: int) -> DataFrame:
+    """Quantities that outlets marked as changed, by product and day, from all visible order forms.
+
+    Every block of a sheet counts, and every week. Text dates without a year fall in ``year``.
+    """
+    forms = order_forms(cells)
+    blocks = _blocks(forms)
+    middle = dt.date(year, 7, 2)  # from here, the nearest date without a year is always in this one
+    marked = _block_quantities(forms, blocks, _product_rows(forms, blocks), middle).where(
+        (F.col("qty") != 0) & _is_yellow(upper_trim("fill"))
+    )
+    return _sheet_cols(marked).select(
+        "file", "sheet", "row_no", "col_no", "outlet", "supplier", "product", "delivery_date", "qty"
+    )
+
+
 def sheets_showing_week(cells: DataFrame, week_start: dt.date, max_row: int = 30) -> DataFrame:
     """Visible order sheets with a target-week date anywhere in their first ``max_row`` rows."""
     week_end = week_start + dt.timedelta(days=6)
@@ -397,7 +423,8 @@ def coverage_checklist(requirements: DataFrame, sheets: DataFrame, resolved: Dat
     )
     with_sheets = requirements.join(sh.select("supplier").distinct(), "supplier", "left_semi")
     missing = with_sheets.join(covered.select("supplier", "outlet_code"), ["supplier", "outlet_code"], "left_anti")
-    elsewhere = unresolved.select("supplier", F.col("file_outlet_code").alias("outlet_code")).distinct().withColumn(
+    moved = sh.where(F.col("file_outlet_code") != F.col("outlet_code"))
+    elsewhere = moved.select("supplier", F.col("file_outlet_code").alias("outlet_code")).distinct().withColumn(
         "_else", F.lit(True)
     )
     missing_rows = missing.join(elsewhere, ["supplier", "outlet_code"], "left").select(
@@ -405,7 +432,10 @@ def coverage_checklist(requirements: DataFrame, sheets: DataFrame, resolved: Dat
         F.when(F.col("_else"), "warning").otherwise("failed").alias("status"),
         F.when(F.col("_else"), "sheet resolves elsewhere").otherwise("Missing outlet").alias("remark"),
     )
-    return no_file.unionByName(warn).unionByName(covered).unionByName(missing_rows)
+    codes = covered.unionByName(missing_rows)
+    # An outlet's own row says more than that of an unresolved sheet of the same name.
+    warn = warn.join(codes.select("supplier", "outlet_code"), ["supplier", "outlet_code"], "left_anti")
+    return no_file.unionByName(warn).unionByName(codes)
 
 
 def missing_outlets(requirements: DataFrame, checklist: DataFrame) -> DataFrame:
@@ -426,8 +456,8 @@ def _supplier_norm(c: F.Column) -> F.Column:
 def match_supplier_files(suppliers: DataFrame, files: DataFrame) -> DataFrame:
     """Match suppliers to files by normalised name inside the file stem, preferring a raw prefix.
 
-    Returns one row per matched supplier (match 'prefix' or 'contains') and one row per file
-    matching no supplier (supplier NULL, match 'unmatched').
+    Returns one row per supplier (match 'prefix', 'contains' or, without a file, 'missing') and one
+    row per file matching no supplier (supplier NULL, match 'unmatched').
     """
     f = files.select("file").distinct().withColumn("_stem", F.regexp_replace("file", r"\.[^.]*$", ""))
     s = F.broadcast(suppliers.select(utrim("supplier").alias("supplier")).distinct().where(F.col("supplier") != ""))
@@ -442,7 +472,7 @@ def match_supplier_files(suppliers: DataFrame, files: DataFrame) -> DataFrame:
     unmatched = f.join(j.select("file").distinct(), "file", "left_anti").select(
         F.lit(None).cast("string").alias("supplier"), "file", F.lit("unmatched").alias("match")
     )
-    return best.unionByName(unmatched)
+    return s.join(best, "supplier", "left").withColumn("match", F.coalesce("match", F.lit("missing"))).unionByName(unmatched)
 
 
 def _claim_norm(c: F.Column) -> F.Column:
@@ -586,3 +616,19 @@ def monthly_orders(amounts: DataFrame) -> DataFrame:
     return amounts.where((F.col("quantity") > 0) & (m != "")).select(
         "file", "outlet", "supplier", first_allowed_day(first, allowed).alias("order_date"), "quantity", "amount"
     )
+
+
+def supply_order_lines(lines: DataFrame, orders: DataFrame, checks: DataFrame) -> DataFrame:
+    """The lines of the month's supplies orders with order date, amount and minimum-order status.
+
+    An order below the minimum is reported, not withheld. Outlet names match in any case.
+    """
+    key = ["file", "supplier", "_outlet"]
+    keyed = lambda df: df.withColumn("_outlet", F.upper("outlet"))
+    dates = keyed(orders).groupBy(*key).agg(F.min("order_date").alias("order_date"))
+    status = keyed(checks).groupBy(*key).agg(F.max("status").alias("moq_status"))
+    amount = F.col("qty").cast("decimal(28,6)") * F.col("price").cast("decimal(28,6)")
+    return keyed(lines.where(F.col("qty") != 0)).join(dates, key).join(status, key, "left").select(
+        "file", "outlet", "supplier", "offset", "product", "order_date", "qty", "price",
+        F.round(amount, 2).cast("double").alias("amount"), "moq_status",
+    )

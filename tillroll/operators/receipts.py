@@ -24,6 +24,13 @@ def receipt_totals(kept: DataFrame) -> DataFrame:
     )
 
 
+def union_totals(lines: DataFrame) -> DataFrame:
+    """Receipt totals of lines that carry their own net amount; a store has one source, the greatest of its lines."""
+    sources = lines.groupBy("store_name").agg(F.max("source_database").alias("source_database"))
+    totals = lines.groupBy(*RK).agg(dec(rnd(dsum("net_amount"))).alias("net_total"), dec(rnd(dsum("tax_amt"))).alias("tax_total"))
+    return totals.join(sources, "store_name")
+
+
 def receipt_totals_view(totals: DataFrame) -> DataFrame:
     return totals.select(*RK, "source_database", rnd("net_total").alias("net_total"), rnd("tax_total").alias("tax_total"))
 

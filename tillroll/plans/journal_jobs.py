@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.operators import allocation as al
 from tillroll.operators import journal as jr
+from tillroll.operators import receipts as rc
+from tillroll.operators import reports as rp
 from tillroll.operators import sales as sl
 from tillroll.plans.sales_inputs import SalesInputs
 from tillroll.session import work_dir
@@ -92,14 +95,39 @@ def journal_as_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journal_sales_union(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All sales in one table, from tills and journals; undated journal lines go to ``rejected_lines`` under ``out_dir``."""
-    out_dir = out_dir or work_dir(spark, "sales_union", fresh=True)
-    s = SalesInputs(spark, data_dir)
-    as_sales = sinks.materialize(_as_sales(staged(spark, data_dir)), f"{out_dir}/journal_lines")
+    return _sales_union(SalesInputs(spark, data_dir), staged(spark, data_dir), out_dir or work_dir(spark, "sales_union", fresh=True))
+
+
+def _sales_union(s: SalesInputs, p: jr.JournalParse, out_dir: str) -> DataFrame:
+    as_sales = sinks.materialize(_as_sales(p), f"{out_dir}/journal_lines")
     lines, rejected = jr.sales_union(sl.with_category(s.kept, s.items), as_sales)
     sinks.materialize(rejected, f"{out_dir}/rejected_lines")
     return lines
 
 
+def combined_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The monthly reports over till and journal sales together, so that every outlet appears in one report.
+
+    Writes the payment, discount, product and promotion reports under ``out_dir``; returns the payment report.
+    """
+    out_dir = out_dir or work_dir(spark, "combined_report_run", fresh=True)
+    s, p = SalesInputs(spark, data_dir), staged(spark, data_dir)
+    lines = sinks.materialize(_sales_union(s, p, out_dir), f"{out_dir}/_lines")
+    columns = ["source_database", "store_name", "sales_no", "payment_name", "tender_amt", "c_date"]
+    journal = p.payments.withColumn("source_database", F.lit("JOURNAL"))
+    payments = sl.clean_payments(s.raw_payments.select(*columns).unionByName(journal.select(*columns)))
+    payments = sinks.materialize(payments, f"{out_dir}/_payments")
+    totals = sinks.materialize(rc.union_totals(lines), f"{out_dir}/_receipt_totals")
+    alloc = sinks.materialize(al.tender_allocation(rc.receipt_payments(totals, payments)), f"{out_dir}/_tender_allocation")
+    written = sinks.write_reports({
+        "payment_report": rp.payment_report(rp.payment_daily(alloc, totals), "monthly"),
+        "discount_report": rp.discount_report(rp.discount_daily(lines, totals), "monthly"),
+        "product_report": rp.product_report(lines, payments, totals, "monthly"),
+        "promotion_report": rp.promotion_report(rp.promotion_lines(lines, s.promotions), "monthly"),
+    }, out_dir)
+    return spark.read.parquet(written["payment_report"])
+
+
 def store_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return jr.store_channel_summary(_as_sales(staged(spark, data_dir)))
 

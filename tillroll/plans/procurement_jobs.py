@@ -167,6 +167,11 @@ def amended_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.amended_sheets(_cells(spark, data_dir))
 
 
+def amended_quantities(spark: SparkSession, data_dir: str, year: int = AS_OF.year) -> DataFrame:
+    """Quantities that outlets marked as changed, to tell the suppliers."""
+    return pr.amended_quantities(_cells(spark, data_dir), year)
+
+
 def append_late_orders(spark: SparkSession, data_dir: str, week: Week | None = None) -> DataFrame:
     """Consolidated pack: forms of the regular uploads, with amended (late) uploads replacing
     earlier sheets of the same supplier and outlet."""
@@ -224,8 +229,11 @@ def missing_outlets(spark: SparkSession, data_dir: str, week: Week | None = None
     return pr.missing_outlets(req, _checklist(spark, data_dir, week or Week()))
 
 
-def supplier_file_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.match_supplier_files(_t(spark, data_dir, "supplier_contacts"), _cells(spark, data_dir))
+def supplier_file_match(spark: SparkSession, data_dir: str, week: Week | None = None) -> DataFrame:
+    """Which consolidated file of the week goes to which supplier."""
+    week = week or Week()
+    files = _order_lines(spark, data_dir, week).select(F.concat("supplier", F.lit(_pack_suffix(week))).alias("file"))
+    return pr.match_supplier_files(_t(spark, data_dir, "supplier_contacts"), files)
 
 
 def _claims_check(spark, d, week: Week, checklist: DataFrame) -> DataFrame:
@@ -238,11 +246,15 @@ def claim_cross_check(spark: SparkSession, data_dir: str, week: Week | None = No
     return _claims_check(spark, data_dir, week, _checklist(spark, data_dir, week))
 
 
+def _pack_suffix(week: Week) -> str:
+    """What follows the supplier in the name of its consolidated file."""
+    return f"_Week{week.iso_week}_{week.start.strftime('%Y%m%d')}.xlsx"
+
+
 def _dispatch(spark, d, week: Week, supplier_map: DataFrame) -> DataFrame:
     month = week.start.strftime("%B %Y")
     fmt = lambda t: t.replace("{month}", month).replace("{week}", str(week.week_of_month))
-    suffix = f"_Week{week.iso_week}_{week.start.strftime('%Y%m%d')}.xlsx"
-    return mg.dispatch_manifest(supplier_map, _t(spark, d, "supplier_contacts"), suffix,
+    return mg.dispatch_manifest(supplier_map, _t(spark, d, "supplier_contacts"), _pack_suffix(week),
                                 fmt(SUBJECT_TEMPLATE), fmt(BODY_TEMPLATE))
 
 
@@ -336,3 +348,21 @@ def moq_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_supply_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.monthly_orders(_amounts(spark, data_dir))
+
+
+def monthly_supplies_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the month's supplies orders and the minimum-order check; returns the order lines.
+
+    Both tables are partitioned by supplies file, so a rerun replaces the orders of its files only.
+    """
+    out_dir = out_dir or work_dir(spark, "supplies_run", fresh=True)
+    cells = _cells(spark, data_dir)
+    stage = work_dir(spark, "intermediate", fresh=True)
+    lines = sinks.materialize(pr.supplies_lines(cells), f"{stage}/supplies_lines")
+    amounts = sinks.materialize(pr.supplies_amounts(cells, lines), f"{stage}/supplies_amounts")
+    checks = pr.check_moq(amounts)
+    orders = sinks.materialize(pr.supply_order_lines(lines, pr.monthly_orders(amounts), checks), f"{stage}/order_lines")
+    for name, df in (("orders", orders), ("minimum_order_check", checks)):
+        (df.sortWithinPartitions("file", "supplier").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("file").parquet(f"{out_dir}/{name}"))
+    return orders

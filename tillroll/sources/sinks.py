@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.text import utrim
-
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing it) and return the read-back."""
@@ -33,32 +31,17 @@ def write_reports(reports: dict[str, DataFrame], out_dir: str) -> dict[str, str]
 
 
 RATIO_COLUMN = re.compile(r"(^|_)(ratio|share|pct|percent)(_|$)")
-PERCENT_TEXT = r"^\s*-?[0-9][0-9,]*(\.[0-9]+)?\s*%\s*$"
 
 
 def percent_to_fraction(df: DataFrame) -> DataFrame:
-    """Percent values become fractions: '12.34%' text and numeric ``*_ratio`` columns / 100.
-
-    A text column is converted only when every non-empty value is percent text.
-    """
+    """Ratio, share and percent columns, known by their names, become fractions; '12.34%' and 12.34 both give 0.1234."""
     out = []
-    text_cols = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
-    checks = {}
-    if text_cols:
-        row = df.agg(*[
-            F.bool_and(F.coalesce(F.col(c).rlike(PERCENT_TEXT), F.col(c).isNull() | (utrim(c) == ""))).alias(c)
-            for c in text_cols
-        ]).first()
-        checks = {c: bool(row[c]) and row[c] is not None for c in text_cols}
     for f in df.schema:
         c = F.col(f.name)
-        if f.name in checks and checks[f.name]:
-            num = F.regexp_replace(c, r"[%,\s]", "").try_cast("double") / 100.0
-            out.append(num.alias(f.name))
-        elif isinstance(f.dataType, T.NumericType) and RATIO_COLUMN.search(f.name):
-            out.append((c.cast("double") / 100.0).alias(f.name))
-        else:
-            out.append(c)
+        if RATIO_COLUMN.search(f.name) and isinstance(f.dataType, (T.StringType, T.NumericType)):
+            number = F.regexp_replace(c, r"[%,\s]", "").try_cast("double") if isinstance(f.dataType, T.StringType) else c.cast("double")
+            c = (number / 100.0).alias(f.name)
+        out.append(c)
     return df.select(*out)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.sources.snapshots import exists
+from tillroll.sources.tables import conformed, union_sources
 
 PARTITION = "partition_day"
 UNKNOWN_DAY = "unknown"
@@ -113,13 +114,29 @@ def upsert_day_partitions(batch: DataFrame, store_path: str, schema: T.StructTyp
     spark = batch.sparkSession
     b = with_partition_day(batch.select(*[F.col(f.name).cast(f.dataType) for f in schema]), date_col)
     if exists(spark, store_path):
-        days = b.select(PARTITION).distinct()
-        current = read_store(spark, store_path, schema).join(days, PARTITION, "left_semi")
-        merged = current.unionByName(b)
+        days = [r[0] for r in b.select(PARTITION).distinct().collect()]  # a list of dates, so only their folders are read
+        merged = read_store(spark, store_path, schema).where(F.col(PARTITION).isin(days)).unionByName(b)
     else:
         merged = b
-    (merged.dropDuplicates().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(store_path))
+    _write_days(merged, store_path)
+
+
+def _write_days(rows: DataFrame, store_path: str) -> None:
+    """Replace the days of ``rows`` with their distinct rows, in few files a day; large days are split."""
+    (rows.dropDuplicates().hint("rebalance", F.col(PARTITION)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(store_path))
+
+
+def backfill_range(extracts: dict[str, DataFrame], store_path: str, schema: T.StructType, date_col: str,
+                   since: dt.date, until: dt.date) -> DataFrame:
+    """Merge a date range of every source system's extract into the store; returns the store.
+
+    Columns are matched by name; those that an extract lacks are NULL. Both days count whole, and
+    undated rows lie in no range. Days outside the range stay as they are, and a rerun changes nothing.
+    """
+    parts = [conformed(extract_range(df, date_col, since, until), schema, source) for source, df in extracts.items()]
+    upsert_day_partitions(union_sources(parts), store_path, schema, date_col)
+    return read_store(parts[0].sparkSession, store_path, schema)
 
 
 def sync_table(spark: SparkSession, source: DataFrame, store_path: str, schema: T.StructType, date_col: str) -> DataFrame:
@@ -138,9 +155,11 @@ def month_plan(lines: DataFrame, date_from: dt.date, date_to: dt.date, existing_
     while m <= hi:
         touched.append(m.strftime("%Y-%m"))
         m = dt.date(m.year + m.month // 12, m.month % 12 + 1, 1)
+    month = F.date_format(date_col, "yyyy-MM")
+    built = [x for x in existing_months if x not in touched]
     counts = (
-        lines.where(F.col(date_col).isNotNull()).distinct()
-        .groupBy(F.date_format(date_col, "yyyy-MM").alias("month")).agg(F.count(F.lit(1)).alias("line_rows"))
+        lines.where(F.col(date_col).isNotNull() & ~month.isin(built)).distinct()
+        .groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("line_rows"))
     )
     t = spark.createDataFrame([(x,) for x in touched], "month string").withColumn("reason", F.lit("touched"))
     done = touched + list(existing_months)
@@ -199,22 +218,21 @@ def check_store_files(spark: SparkSession, store_path: str) -> DataFrame:
 
 def repair_partitions(spark: SparkSession, store_path: str, source: DataFrame, schema: T.StructType,
                       date_col: str) -> DataFrame:
-    """Re-extract from ``source`` the days that hold unreadable files, replacing those days.
+    """Re-extract from ``source`` the days that hold unreadable files.
 
-    Returns the file check with a ``repaired`` flag for days rewritten in this run.
+    Rows in the readable files of such a day stay, also where the source no longer has them. Returns
+    the file check with a ``repaired`` flag: true where the day had a bad file and has none now.
     """
     from tillroll.session import checkpoint_root
 
     checkpoint_root(spark)
     # Materialise the check before rewriting any day, so the report shows the files as found.
     check = check_store_files(spark, store_path).checkpoint(eager=True)
-    bad_days = check.where(~F.col("readable")).select(PARTITION).distinct()
-    if bad_days.limit(1).count() > 0:
+    broken = {r[0] for r in check.where(~F.col("readable")).select(PARTITION).distinct().collect()}
+    if broken:
         fresh = with_partition_day(source.select(*[F.col(f.name).cast(f.dataType) for f in schema]), date_col)
-        fresh = fresh.join(bad_days, PARTITION, "left_semi").dropDuplicates()
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION).parquet(store_path))
-    out = check.join(bad_days.withColumn("repaired", F.lit(True)), PARTITION, "left").select(
-        "path", PARTITION, "length", "readable", "error", F.coalesce("repaired", F.lit(False)).alias("repaired")
-    )
-    return out
+        kept = spark.read.schema(store_schema(schema)).option("ignoreCorruptFiles", True).parquet(store_path)
+        _write_days(kept.unionByName(fresh).where(F.col(PARTITION).isin(*broken)), store_path)
+        left = check_store_files(spark, store_path).where(F.col(PARTITION).isin(*broken) & ~F.col("readable"))
+        broken -= {r[0] for r in left.select(PARTITION).distinct().collect()}
+    return check.withColumn("repaired", F.col(PARTITION).isin(*broken) if broken else F.lit(False))

@@ -71,14 +71,15 @@ def scan_source(spark: SparkSession, paths: list[str] | str, schema: T.StructTyp
     if not paths:
         df = spark.createDataFrame([], schema)
     else:
-        raw = spark.read.option("mergeSchema", "true").parquet(*paths)
-        have = set(raw.columns)
-        df = raw.select(
-            *[(F.col(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema]
-        )
-    if source is not None:
-        df = df.withColumn("source_database", F.lit(source))
-    return df
+        df = spark.read.option("mergeSchema", "true").parquet(*paths)
+    return conformed(df, schema, source)
+
+
+def conformed(df: DataFrame, schema: T.StructType, source: str | None = None) -> DataFrame:
+    """The columns of ``schema`` by name and type, NULL where missing, tagged with ``source`` if given."""
+    have = set(df.columns)
+    out = df.select(*[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+    return out if source is None else out.withColumn("source_database", F.lit(source))
 
 
 def union_sources(frames: list[DataFrame]) -> DataFrame:
