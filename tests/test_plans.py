@@ -10,8 +10,9 @@ def plan_of(df) -> str:
 
 
 def test_scan_pushes_date_filter(spark, data_root):
-    plan = plan_of(sales_jobs.receipt_totals(spark, os.path.join(data_root, "sf0.001")))
-    assert "PushedFilters: [IsNotNull(c_date)]" in plan
+    for job in (sales_jobs.filter_sales, sales_jobs.facet_options):
+        plan = plan_of(job(spark, os.path.join(data_root, "sf0.001")))
+        assert "GreaterThanOrEqual(c_date,2024-02-01" in plan and "LessThan(c_date,2024-04-01" in plan
 
 
 def test_item_master_is_broadcast(spark, data_root):

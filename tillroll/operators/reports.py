@@ -288,7 +288,7 @@ def _upper_array(c: str) -> F.Column:
 
 
 def _allows(arr: str, value: F.Column) -> F.Column:
-    a = _upper_array(arr)
+    a = F.col(arr)
     return (F.size(a) == 0) | F.coalesce(F.array_contains(a, F.upper(utrim(value))), F.lit(False))
 
 
@@ -299,12 +299,13 @@ def promotion_lines(lines_cat: DataFrame, promotions: DataFrame) -> DataFrame:
     when none are listed) and broadcast, so each line meets only the promotions of its
     weekday through an equi-join; the remaining conditions are a residual filter.
     """
+    lists = ["outlets", "categories", "products", "discounts"]
     all_days = F.array(*[F.lit(i) for i in range(7)])
     wd = F.coalesce(F.col("weekdays"), F.array().cast("array<int>"))
     promos = promotions.select(
         F.col("id").alias("promotion_id"), "date_from", "date_to",
         F.explode(F.when(F.size(wd) > 0, wd).otherwise(all_days)).alias("p_weekday"),
-        "outlets", "categories", "products", "discounts",
+        "products", "discounts", *[_upper_array(c).alias(f"p_{c}") for c in lists],
     ).dropDuplicates(["promotion_id", "p_weekday"])
     j = lines_cat.withColumn("l_weekday", F.weekday("business_date")).join(
         F.broadcast(promos), F.col("l_weekday") == F.col("p_weekday"), "inner"
@@ -312,12 +313,12 @@ def promotion_lines(lines_cat: DataFrame, promotions: DataFrame) -> DataFrame:
     cond = (
         (F.col("date_from").isNull() | (F.col("date_from") <= F.col("business_date")))
         & (F.col("date_to").isNull() | (F.col("business_date") <= F.col("date_to")))
-        & _allows("outlets", F.col("store_name"))
-        & _allows("categories", F.col("category_code"))
-        & _allows("products", F.col("item_name"))
-        & _allows("discounts", F.col("disc_name"))
+        & _allows("p_outlets", F.col("store_name"))
+        & _allows("p_categories", F.col("category_code"))
+        & _allows("p_products", F.col("item_name"))
+        & _allows("p_discounts", F.col("disc_name"))
     )
-    return j.where(cond).drop("l_weekday", "p_weekday", "date_from", "date_to", "outlets", "categories")
+    return j.where(cond).drop("l_weekday", "p_weekday", "date_from", "date_to", *[f"p_{c}" for c in lists])
 
 
 def promotion_matches(matched: DataFrame) -> DataFrame:

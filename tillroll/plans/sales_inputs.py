@@ -12,24 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import allocation as al
 from tillroll.operators import receipts as rc
 from tillroll.operators import sales as sl
+from tillroll.sources.sync import extract_range
 from tillroll.sources.tables import read_table
 
 
 class SalesInputs:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """``spec`` limits lines and payments to the filter's dates, so the scan skips all others."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, spec: sl.SalesFilter | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.dates = (spec or sl.SalesFilter()).bounds()
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
     @cached_property
     def raw_lines(self) -> DataFrame:
-        return self.table("pos_lines")
+        return extract_range(self.table("pos_lines"), "c_date", *self.dates)
 
     @cached_property
     def raw_payments(self) -> DataFrame:
-        return self.table("pos_payments")
+        return extract_range(self.table("pos_payments"), "c_date", *self.dates)
 
     @cached_property
     def cancels(self) -> DataFrame:

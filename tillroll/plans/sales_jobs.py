@@ -134,12 +134,12 @@ def active_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facet_options(spark: SparkSession, data_dir: str, spec: SalesFilter = PANEL_FILTER) -> DataFrame:
-    s = SalesInputs(spark, data_dir)
+    s = SalesInputs(spark, data_dir, spec)
     return sl.facet_options(s.kept, s.payments, s.items, spec)
 
 
 def filter_sales(spark: SparkSession, data_dir: str, spec: SalesFilter = ANALYST_FILTER) -> DataFrame:
-    s = SalesInputs(spark, data_dir)
+    s = SalesInputs(spark, data_dir, spec)
     return sl.filter_sales(s.kept, s.payments, spec, s.items)
 
 
@@ -292,9 +292,9 @@ def till_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_average(spark: SparkSession, data_dir: str, date_range=AVERAGE_RANGE) -> DataFrame:
-    s = SalesInputs(spark, data_dir)
     lo, hi = date_range
     spec = SalesFilter(date_from=lo, date_to=hi)
+    s = SalesInputs(spark, data_dir, spec)
     lines = sl.filter_sales(s.kept, s.payments, spec)
     pays = sl.filter_payments(s.payments, lines)
     period = rp.payment_report(_payment_daily(lines, pays), "period")
@@ -315,7 +315,7 @@ def sales_report_run(spark: SparkSession, data_dir: str, spec: SalesFilter = ANA
     from the written tables, so the filtered sales are not recomputed per grain. Every
     report is written as a table under ``out_dir``; returns the monthly payment report.
     """
-    s = SalesInputs(spark, data_dir)
+    s = SalesInputs(spark, data_dir, spec)
     out_dir = out_dir or work_dir(spark, "sales_report_run", fresh=True)
     lines = sl.filter_sales(s.kept, s.payments, spec, s.items)
     lines = sinks.materialize(lines, f"{out_dir}/_filtered_lines")
