@@ -48,6 +48,18 @@ def test_classes_match_comparing_all_pairs(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(expected(rows).values()))
 
 
+def test_copies_far_from_the_commonest_text_are_connected(spark):
+    rng, rows = random.Random(1), []
+    copies = [sentence(rng, 400).split()]
+    for i in range(400):  # copies of copies, with up to 12 words replaced each time
+        copy = list(rng.choice(copies))
+        for _ in range(rng.randrange(0, 13)):
+            copy[rng.randrange(len(copy))] = f"n{rng.random()}"
+        copies.append(copy)
+        rows.append((i, " ".join(copy), "a"))
+    assert {r.doc_id: r.class_id for r in near_copies.text_classes(frame(spark, rows)).collect()} == expected(rows)
+
+
 def test_odd_tables(spark):
     docs = frame(spark, [(None, "a b c d e f", "a"), (1, None, "a"), (2, "", "a"), (3, "a b c d e f", "a")])
     assert near_copies.text_classes(docs.limit(0)).count() == 0

@@ -5,10 +5,10 @@ shingle arrives at random registers at random times, the sooner the heavier it i
 the first arrival; two texts then agree in a register with their probability Jaccard similarity.
 Texts that agree in a whole band of registers are candidates, and their shingle sets are compared exactly.
 
-Groups of copies can be very large, so only the texts of small groups are compared all with all.
+Groups of copies can be very large, so only the texts of small groups are compared pair by pair.
 A large group has a pivot, which all its others are compared with: texts close to the pivot are connected
-through it. Texts further away meet once more, where they depart from the pivot by the same shingles, so
-that copies of an altered copy find each other.
+through it. Each text further away is then compared with all that met the pivot, in blocks. For that it is enough
+to know where each text differs from the pivot: two texts differ where just one of them does.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 16, 4
 #: Groups of so many different texts are compared all with all.
 SMALL = 12
+#: So many texts of a larger group, about, are compared with as many others at once.
+BLOCK = 256
+#: So many different shingles are counted at once.
+COLUMNS = 4096
 
 
 def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -89,19 +93,85 @@ def sketched(docs: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b, star, d, apart): the Jaccard distance of each pair's shingle sets, and for a star what b has beyond its pivot a."""
+    """(a, b, star, d, n, apart): the Jaccard distance of each pair's shingle sets, the size of b's, and for a star where b and its pivot a differ."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for x, y, star in zip(batch["x"], batch["y"], batch["star"]):
                 x, y = np.frombuffer(x, np.int64), np.frombuffer(y, np.int64)
-                apart = np.setdiff1d(y, x, assume_unique=True)
-                rows.append((1 - (len(y) - len(apart)) / (len(x) + len(apart)), apart if star else None))
-            d, apart = zip(*rows) if rows else ((), ())
-            yield batch[["a", "b", "star"]].assign(d=d, apart=list(apart))
+                apart = np.setxor1d(x, y, assume_unique=True)
+                rows.append((2 * len(apart) / (len(x) + len(y) + len(apart)), len(y), apart.tobytes() if star else None))
+            d, n, apart = zip(*rows) if rows else ((), (), ())
+            yield batch[["a", "b", "star"]].assign(d=d, n=n, apart=list(apart))
 
     left, right = sets.select(F.col("node").alias("a"), F.col("set").alias("x")), sets.select(F.col("node").alias("b"), F.col("set").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "star", "x", "y").mapInPandas(compare, "a long, b long, star boolean, d double, apart array<long>")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "star", "x", "y").mapInPandas(compare, "a long, b long, star boolean, d double, n long, apart binary")
+
+
+def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many items each set on the left has in common with each on the right."""
+    sets = left + right
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    items, at = np.unique(np.concatenate(sets), return_inverse=True)
+    sides = np.zeros((2, len(items)), bool)
+    sides[(row >= len(left)).astype(int), at] = True
+    both = sides.all(axis=0)
+    row, at = row[both[at]], (np.cumsum(both) - 1)[at[both[at]]]
+    order = np.argsort(at, kind="stable")
+    row, at = row[order], at[order]
+    counts = np.zeros((len(left), len(right)))
+    for start in range(0, int(both.sum()), COLUMNS):
+        now = slice(*np.searchsorted(at, (start, start + COLUMNS)))
+        has = np.zeros((len(sets), COLUMNS), np.float32)
+        has[row[now], at[now] - start] = 1
+        counts += has[: len(left)] @ has[len(left) :].T
+    return counts
+
+
+def _forest(near: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Of the links between rows and columns, as many as connect the same ones."""
+    rows, columns = np.ones(near.shape[0], bool), np.ones(near.shape[1], bool)
+    for first in range(len(rows)):
+        ahead = [first] if rows[first] else []
+        rows[first] = False
+        while ahead:
+            i = ahead.pop()
+            for j in np.flatnonzero(near[i] & columns):
+                columns[j] = False
+                yield i, j
+                for k in np.flatnonzero(near[:, j] & rows):
+                    rows[k] = False
+                    yield k, j
+                    ahead.append(k)
+
+
+def _far_links(stars: DataFrame, limit: float) -> DataFrame:
+    """(a, b): links of the texts far from their pivot with all others that were compared with it.
+
+    Far texts are dealt into blocks, and all texts into others; each two blocks meet in a group of
+    their own. So no task has to hold a large group, and one without far texts costs nothing.
+    """
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        left, right = group[group["seeks"]], group[~group["seeks"]]
+        if not len(left) or not len(right):
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        x, y = ([np.frombuffer(s, np.int64) for s in side["apart"]] for side in (left, right))
+        differ = np.array([len(s) for s in x])[:, None] + np.array([len(s) for s in y])[None, :] - 2 * _common(x, y)
+        union = (left["n"].to_numpy()[:, None] + right["n"].to_numpy()[None, :] + differ) / 2
+        links = np.array(list(_forest(differ <= limit * union)), np.int64).reshape(-1, 2)
+        return pd.DataFrame({"a": left["b"].to_numpy()[links[:, 0]], "b": right["b"].to_numpy()[links[:, 1]]})
+
+    far = F.col("d") > limit
+    sizes = stars.groupBy("a").agg(F.ceil(F.count_if(far) / BLOCK).alias("lefts"), F.ceil(F.count("*") / BLOCK).alias("rights")).filter("lefts > 0")
+    place = F.xxhash64("b")
+    dealt = stars.join(sizes, "a").select("a", "b", "n", "apart", far.alias("far"), "lefts", "rights", F.pmod(place, "lefts").alias("left"), F.pmod(place, "rights").alias("right"))
+    zero, text = F.lit(0).cast("long"), ["a", "b", "n", "apart"]
+    seeking = dealt.filter("far").select(*text, F.lit(True).alias("seeks"), "left", F.explode(F.sequence(zero, F.col("rights") - 1)).alias("right"))
+    # Two far texts need to meet once only.
+    last = F.when(F.col("far"), F.col("left")).otherwise(F.col("lefts") - 1)
+    others = dealt.select(*text, F.lit(False).alias("seeks"), F.explode(F.sequence(zero, last)).alias("left"), "right")
+    # As one key: by three, rows that already lie together by pivot would stay in one task.
+    return seeking.union(others).groupBy(F.struct("a", "left", "right").alias("meeting")).applyInPandas(link, "a long, b long")
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -115,16 +185,11 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.select("node", "text").mapInPandas(sets, "node long, set binary").dropDuplicates(["node"])
 
 
-def _shared(rows: DataFrame) -> DataFrame:
-    """The rows (group, node, ...) whose group has several, and one that is still loose, with its size as ``n``."""
-    return rows.join(rows.groupBy("group").agg(F.count("*").alias("n"), F.bool_or("loose").alias("open")).filter("n > 1 and open").drop("open"), "group")
-
-
 def _pairs(groups: DataFrame) -> DataFrame:
-    """(a, b, star): all pairs of a small group with a loose text, and each text of a large one with its pivot."""
+    """(a, b, star): all pairs of a small group, and each text of a large one with its pivot."""
     small, large = groups.filter(F.col("n") <= SMALL), groups.filter(F.col("n") > SMALL)
-    other = small.select("group", F.col("node").alias("b"), F.col("loose").alias("also"))
-    each = small.join(other, "group").filter("node < b and (loose or also)").select(F.col("node").alias("a"), "b", F.lit(False).alias("star"))
+    other = small.select("group", F.col("node").alias("b"))
+    each = small.join(other, "group").filter("node < b").select(F.col("node").alias("a"), "b", F.lit(False).alias("star"))
     # The pivot is the text that is most often in large company: the least altered copy.
     known = large.groupBy("node").agg(F.sum("n").alias("known"))
     ranked = large.join(known, "node").select("group", "node", F.struct("known", "node").alias("rank"))
@@ -143,15 +208,11 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     limit = 1 - similarity + 1e-9
     rows = saved(sketched(docs), "sketches")
     texts = rows.filter("same is not null").groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    banded = texts.select(F.col("same").alias("node"), "doc_id", F.lit(True).alias("loose"), F.explode("bands").alias("group"))
-    groups = saved(_shared(banded), "bands")
+    banded = texts.select(F.col("same").alias("node"), "doc_id", F.explode("bands").alias("group"))
+    groups = saved(banded.join(banded.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1"), "group"), "bands")
     sets = saved(_shingle_sets(docs, groups.select("doc_id", "node").distinct()), "shingle_sets")
     near = saved(_compared(_pairs(groups), sets), "distances")
-    apart = near.filter("star").select(F.col("b").alias("node"), (F.col("d") > limit).alias("loose"), "a", F.explode("apart").alias("shingle"))
-    departures = saved(_shared(apart.select("node", "loose", F.xxhash64("a", "shingle").alias("group"))), "departures")
-    links = near.filter(F.col("d") <= limit).select("a", "b")
-    if not departures.isEmpty():
-        links = links.union(_compared(_pairs(departures), sets).filter(F.col("d") <= limit).select("a", "b"))
+    links = near.filter(F.col("d") <= limit).select("a", "b").union(_far_links(near.filter("star"), limit))
     classes = connected_components(links)
     named = rows.join(classes.withColumnRenamed("node", "same"), "same", "left").select("doc_id", F.coalesce("component", "same").alias("class"))
     first = named.filter("class is not null").groupBy("class").agg(F.min("doc_id").alias("class_id"))
