@@ -60,6 +60,15 @@ def test_copies_far_from_the_commonest_text_are_connected(spark):
     assert {r.doc_id: r.class_id for r in near_copies.text_classes(frame(spark, rows)).collect()} == expected(rows)
 
 
+def test_repeated_passages_do_not_hide_copies(spark):
+    rng, rows = random.Random(2), []
+    for i in range(0, 40, 4):
+        text, line = sentence(rng, 500), sentence(rng, 10)
+        half = " ".join(text.split()[:250])
+        rows += [(i, text, "a"), (i + 1, f"{text} {line}" + f" {line}" * 300, "a"), (i + 2, f"{text}" + f" {half}" * 50, "a")]
+    assert {r.doc_id: r.class_id for r in near_copies.text_classes(frame(spark, rows)).collect()} == {i: i - i % 4 for i, _, _ in rows}
+
+
 def test_odd_tables(spark):
     docs = frame(spark, [(None, "a b c d e f", "a"), (1, None, "a"), (2, "", "a"), (3, "a b c d e f", "a")])
     assert near_copies.text_classes(docs.limit(0)).count() == 0

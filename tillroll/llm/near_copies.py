@@ -1,8 +1,9 @@
 """Find near copies of texts with ProbMinHash, banding and an exact check.
 
-A text is the weighted set of its five-word shingles, a shingle's weight being its count. Each
-shingle arrives at random registers at random times, the sooner the heavier it is, and each register keeps
-the first arrival; two texts then agree in a register with their probability Jaccard similarity.
+A text is the set of its five-word shingles. Each shingle arrives at random registers at random times, and
+each register keeps the first arrival; two texts then agree in a register with their probability Jaccard
+similarity. All shingles weigh the same, however often a text repeats them, so that this is the similarity
+of the sets, by which near copies are told.
 Texts that agree in a whole band of registers are candidates, and their shingle sets are compared exactly.
 
 Groups of copies can be very large, so only the texts of small groups are compared pair by pair.
@@ -81,7 +82,7 @@ def sketched(docs: DataFrame) -> DataFrame:
                     rows.append((None, None))
                     continue
                 same = mixed(np.sum(mixed(items * (2 * counts.astype(U) + U(1))), dtype=U, keepdims=True))
-                bands = registers(items, counts.astype(float)).reshape(BANDS, ROWS)
+                bands = registers(items, np.ones(len(items))).reshape(BANDS, ROWS)
                 keys = mixed(np.arange(BANDS, dtype=U))
                 for column in bands.T:
                     keys = mixed(keys * U(31) + column)
