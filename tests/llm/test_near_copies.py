@@ -73,3 +73,11 @@ def test_odd_tables(spark):
     docs = frame(spark, [(None, "a b c d e f", "a"), (1, None, "a"), (2, "", "a"), (3, "a b c d e f", "a")])
     assert near_copies.text_classes(docs.limit(0)).count() == 0
     assert near_copies.text_classes(docs).count() == 4
+
+
+def test_repeated_and_missing_ids(spark):
+    rng = random.Random(3)
+    one, two, three = (sentence(rng, 60) for _ in range(3))
+    rows = [(1, one, "a"), (5, one + " end", "a"), (5, two, "a"), (None, three, "a"), (None, three + " end", "a"), (None, two, "a"), (7, "", "a")]
+    kept = near_copies.one_of_each(frame(spark, rows + rows[:6])).collect()
+    assert len(kept) == 4 and {(r.doc_id, r.text) for r in kept} - {(None, three), (None, three + " end")} == {(1, one), (5, two), (7, "")}

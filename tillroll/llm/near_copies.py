@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import saved
@@ -72,7 +72,7 @@ def registers(items: np.ndarray, weights: np.ndarray, size: int = BANDS * ROWS)
 
 
 def sketched(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, ``same`` (equal for equal shingle sets with equal counts) and its bands' hashes."""
+    """Per document: doc_id, ``copy`` (its text's hash), ``same`` (equal for equal shingle sets with equal counts) and its bands' hashes."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -88,9 +88,9 @@ def sketched(docs: DataFrame) -> DataFrame:
                     keys = mixed(keys * U(31) + column)
                 rows.append((int(same.astype(np.int64)[0]), keys.astype(np.int64)))
             same, bands = zip(*rows) if rows else ((), ())
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "same": pd.array(same, "Int64"), "bands": list(bands)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "copy": batch["copy"], "same": pd.array(same, "Int64"), "bands": list(bands)})
 
-    return docs.select("doc_id", "text").mapInPandas(sketch, "doc_id long, same long, bands array<long>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("copy")).mapInPandas(sketch, "doc_id long, copy long, same long, bands array<long>")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -175,14 +175,18 @@ def _far_links(stars: DataFrame, limit: float) -> DataFrame:
     return seeking.union(others).groupBy(F.struct("a", "left", "right").alias("meeting")).applyInPandas(link, "a long, b long")
 
 
+def _is_document() -> Column:
+    """A document is its id and its text, so that rows which share an id are told apart."""
+    return F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("copy"))
+
+
 def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(node, set): the shingle hashes of one document for each wanted (doc_id, node)."""
+    """(node, set): the shingle hashes of one document for each wanted (id, copy, node)."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"node": batch["node"], "set": [shingles(t)[0].tobytes() for t in batch["text"]]})
 
-    same = F.col("doc_id").eqNullSafe(F.col("id"))
-    found = docs.select("doc_id", "text").join(wanted.select(F.col("doc_id").alias("id"), "node"), same).filter("text is not null")
+    found = docs.select("doc_id", "text").filter("text is not null").join(wanted, _is_document())
     return found.select("node", "text").mapInPandas(sets, "node long, set binary").dropDuplicates(["node"])
 
 
@@ -199,6 +203,20 @@ def _pairs(groups: DataFrame) -> DataFrame:
     return each.union(stars).groupBy("a", "b").agg(F.bool_or("star").alias("star"))
 
 
+def _classes(docs: DataFrame, similarity: float) -> DataFrame:
+    """(doc_id, copy, class) for each document; the class is null for texts without words."""
+    limit = 1 - similarity + 1e-9
+    rows = saved(sketched(docs), "sketches")
+    texts = rows.filter("same is not null").groupBy("same").agg(F.min(F.struct("doc_id", "copy")).alias("one"), F.first("bands").alias("bands"))
+    banded = texts.select(F.col("same").alias("node"), "one", F.explode("bands").alias("group"))
+    groups = saved(banded.join(banded.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1"), "group"), "bands")
+    sets = saved(_shingle_sets(docs, groups.select(F.col("one.doc_id").alias("id"), "one.copy", "node").distinct()), "shingle_sets")
+    near = saved(_compared(_pairs(groups), sets), "distances")
+    links = near.filter(F.col("d") <= limit).select("a", "b").union(_far_links(near.filter("star"), limit))
+    classes = connected_components(links)
+    return rows.join(classes.withColumnRenamed("node", "same"), "same", "left").select("doc_id", "copy", F.coalesce("component", "same").alias("class"))
+
+
 def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) for each document; class_id is the smallest id among its near copies.
 
@@ -206,21 +224,21 @@ def text_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     one text throughout, however many there are. Texts without words stand alone, as do all
     that resemble no other. Repeated ids share a class only if their texts do.
     """
-    limit = 1 - similarity + 1e-9
-    rows = saved(sketched(docs), "sketches")
-    texts = rows.filter("same is not null").groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    banded = texts.select(F.col("same").alias("node"), "doc_id", F.explode("bands").alias("group"))
-    groups = saved(banded.join(banded.groupBy("group").agg(F.count("*").alias("n")).filter("n > 1"), "group"), "bands")
-    sets = saved(_shingle_sets(docs, groups.select("doc_id", "node").distinct()), "shingle_sets")
-    near = saved(_compared(_pairs(groups), sets), "distances")
-    links = near.filter(F.col("d") <= limit).select("a", "b").union(_far_links(near.filter("star"), limit))
-    classes = connected_components(links)
-    named = rows.join(classes.withColumnRenamed("node", "same"), "same", "left").select("doc_id", F.coalesce("component", "same").alias("class"))
+    named = _classes(docs, similarity)
     first = named.filter("class is not null").groupBy("class").agg(F.min("doc_id").alias("class_id"))
     return named.join(first, "class", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near copies: of each class the one with the smallest id stays."""
-    stay = text_classes(docs).filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("id")).distinct()
-    return docs.join(stay, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+    """The documents without near copies: of each class one row with the smallest id stays.
+
+    Rows without words all stay.
+    """
+    named = saved(_classes(docs, SIMILARITY), "classes")
+    rows = named.filter("class is not null").groupBy("class", "doc_id", "copy").agg(F.count("*").alias("n"))
+    first = rows.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "copy", "n")).alias("first"))
+    stay = first.select(F.col("first.doc_id").alias("id"), "first.copy", "first.n")
+    blank = named.filter("class is null").select(F.col("doc_id").alias("id"), "copy")
+    single = docs.join(stay.filter("n = 1").select("id", "copy").union(blank), _is_document(), "left_semi")
+    # Rows equal in id and text are rare; only they are gathered to keep one.
+    return single.union(docs.join(stay.filter("n > 1"), _is_document(), "left_semi").dropDuplicates(["doc_id", "text"]))
