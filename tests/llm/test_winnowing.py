@@ -43,3 +43,11 @@ def test_the_next_document_is_found_across_ranges(spark, per_range):
     after = rows.withColumn("next", F.lead("row.doc_id").over(Window.partitionBy("at").orderBy("guest", "place"))).filter("not guest")
     assert {r[0]: r[1] for r in after.select("row.doc_id", "next").collect()} == {1: 2, 2: 5, 5: 900, 900: 901, 901: 5000, 5000: 1}
     assert winnowing.fingerprint_report(docs.limit(0)).count() == 0
+
+
+def test_ranges_stay_small_when_ids_lie_unevenly(spark):
+    ids = [None, *range(300), 10**12, 2**62, 2**62 + 1]
+    rows = winnowing.beside_next(frame(spark, [(i, str(i), "a") for i in ids]), 20)
+    assert max(r["count"] for r in rows.groupBy("at").count().collect()) <= 40
+    got = {r.doc_id: r.near_next for r in winnowing.fingerprint_report(frame(spark, [(i, "a b c d e", "a") for i in ids])).collect()}
+    assert len(got) == len(ids) and set(got.values()) == {1.0}

@@ -7,6 +7,9 @@ always share a fingerprint.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,14 +57,18 @@ def likeness(a: Column, b: Column) -> Column:
 def beside_next(docs: DataFrame, per_range: int = 1000) -> DataFrame:
     """Rows of ``docs`` with their id range, each range followed by the first row of the next one.
 
-    Ids are cut into ranges of equal width, which keep about ``per_range`` rows together. So
-    every row finds its successor within its range, whatever the size of the table; after the
-    last range comes the first again. ``guest`` marks the borrowed rows.
+    The borders of the ranges are quantiles of the ids, which keep about ``per_range`` rows together,
+    however unevenly the ids lie. So every row finds its successor within its range, whatever the size
+    of the table; after the last range comes the first again. ``guest`` marks the borrowed rows.
     """
-    n, low, high = docs.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
-    width = 1 if low is None else max(1, (high - low + 1) * per_range // n)
+    parts = -(-docs.count() // per_range)
+    borders = docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 1 / (4 * parts)) if parts > 1 else []
     place = F.struct(F.col("doc_id"), F.xxhash64("text").alias("copy"))
-    rows = nested(docs, F.coalesce(F.floor((F.col("doc_id") - F.lit(low)) / width), F.lit(-1)).alias("range"), place.alias("place"))
+    rows = nested(docs, F.col("doc_id").cast("double").alias("id"), place.alias("place"))
+    # Ids that are equal as doubles share a range, so the ranges keep the order of the ids. Null ids come first.
+    # There is always a border at 0, as at least one is needed.
+    ranges = Bucketizer(splits=[-math.inf, *sorted({0.0, *borders}), math.inf], inputCol="id", outputCol="range", handleInvalid="keep")
+    rows = ranges.transform(rows).select("row", F.when(F.col("id").isNull(), -1).otherwise(F.col("range").cast("long")).alias("range"), "place")
     # One small row per range: its first place, and the range before it.
     starts = rows.groupBy("range").agg(F.min("place").alias("start"))
     order = Window.orderBy("range")
