@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import line_frequency, line_windows, mixing, near_copies, packing, quality_classifier, toxicity, url_blocks, winnowing
+from tillroll.llm import line_frequency, line_windows, mixing, near_copies, packing, quality_classifier, shards, toxicity, url_blocks, winnowing
 from tillroll.llm import repeated_bytes as repeats
 from tillroll.sources.tables import read_table
 
@@ -57,3 +57,8 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the toxicity of each document with a network trained on the labelled ones."""
     return toxicity.toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of each document, and its shard once one is appended."""
+    return shards.shard_report(read_table(spark, data_dir, "documents"))
