@@ -61,20 +61,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def scan_source(spark: SparkSession, paths: list[str] | str, schema: T.StructType, source: str | None = None) -> DataFrame:
-    """Read Parquet files whose schemas drift, conformed to ``schema``.
-
-    Columns are matched by name and cast to the declared type; missing columns are NULL,
-    and no files at all give a typed empty table. ``source`` tags each row with its system.
-    """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    if not paths:
-        df = spark.createDataFrame([], schema)
-    else:
-        df = spark.read.option("mergeSchema", "true").parquet(*paths)
-    return conformed(df, schema, source)
-
-
 def conformed(df: DataFrame, schema: T.StructType, source: str | None = None) -> DataFrame:
     """The columns of ``schema`` by name and type, NULL where missing, tagged with ``source`` if given."""
     have = set(df.columns)
