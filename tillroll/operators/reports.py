@@ -287,38 +287,92 @@ def _upper_array(c: str) -> F.Column:
     return F.transform(F.coalesce(F.col(c), F.array().cast("array<string>")), lambda x: F.upper(utrim(x)))
 
 
-def _allows(arr: str, value: F.Column) -> F.Column:
-    a = F.col(arr)
-    return (F.size(a) == 0) | F.coalesce(F.array_contains(a, F.upper(utrim(value))), F.lit(False))
+#: The lists of a promotion, most selective first, and the line column that each restricts.
+PROMOTION_LISTS = {"products": "item_name", "discounts": "disc_name", "categories": "category_code", "outlets": "store_name"}
 
 
-def promotion_lines(lines_cat: DataFrame, promotions: DataFrame) -> DataFrame:
+def promotion_rules(promotions: DataFrame) -> DataFrame:
+    """Promotions as rules: their conditions, upper-cased, and the list by which lines find them.
+
+    That is the first list of PROMOTION_LISTS that isn't empty; ``index`` is NULL for promotions without any.
+    """
+    days = F.coalesce(F.col("weekdays"), F.array().cast("array<int>"))
+    rules = promotions.dropDuplicates(["id"]).select(
+        F.col("id").alias("promotion_id"), "date_from", "date_to", days.alias("weekdays"), "products", "discounts",
+        *[F.array_distinct(_upper_array(c)).alias(f"p_{c}") for c in PROMOTION_LISTS])
+    first = F.coalesce(*[F.when(F.size(f"p_{c}") > 0, F.lit(c)) for c in PROMOTION_LISTS])
+    return rules.withColumn("index", first)
+
+
+def promotion_lines(lines_cat: DataFrame, promotions: DataFrame, dated: bool = True) -> DataFrame:
     """Kept lines (with category) paired with every saved promotion they fall under.
 
-    The promotion table is a small rule table: it is exploded over its weekdays (all seven
-    when none are listed) and broadcast, so each line meets only the promotions of its
-    weekday through an equi-join; the remaining conditions are a residual filter.
+    An index tells which promotions name a product, discount, category or outlet; each promotion is in it
+    under its most selective list. So a line meets the promotions that name it, and those without any list,
+    instead of all; the latter are found by weekday. The index comes from the small table of promotions and is broadcast: one entry for each
+    name. Without ``dated``, promotions count on any date.
     """
-    lists = ["outlets", "categories", "products", "discounts"]
-    all_days = F.array(*[F.lit(i) for i in range(7)])
-    wd = F.coalesce(F.col("weekdays"), F.array().cast("array<int>"))
-    promos = promotions.select(
-        F.col("id").alias("promotion_id"), "date_from", "date_to",
-        F.explode(F.when(F.size(wd) > 0, wd).otherwise(all_days)).alias("p_weekday"),
-        "products", "discounts", *[_upper_array(c).alias(f"p_{c}") for c in lists],
-    ).dropDuplicates(["promotion_id", "p_weekday"])
-    j = lines_cat.withColumn("l_weekday", F.weekday("business_date")).join(
-        F.broadcast(promos), F.col("l_weekday") == F.col("p_weekday"), "inner"
-    )
-    cond = (
-        (F.col("date_from").isNull() | (F.col("date_from") <= F.col("business_date")))
-        & (F.col("date_to").isNull() | (F.col("business_date") <= F.col("date_to")))
-        & _allows("p_outlets", F.col("store_name"))
-        & _allows("p_categories", F.col("category_code"))
-        & _allows("p_products", F.col("item_name"))
-        & _allows("p_discounts", F.col("disc_name"))
-    )
-    return j.where(cond).drop("l_weekday", "p_weekday", "date_from", "date_to", *[f"p_{c}" for c in lists])
+    rules = promotion_rules(promotions)
+    rule = F.struct(*[c for c in rules.columns if c != "index"])
+    none = F.array().cast(f"array<{rules.select(rule.alias('r')).schema['r'].dataType.simpleString()}>")
+    lines = lines_cat
+    for name, column in PROMOTION_LISTS.items():
+        named = rules.where(F.col("index") == name).select(F.explode(f"p_{name}").alias(f"_{name}"), rule.alias("_r")).groupBy(f"_{name}").agg(
+            F.collect_list("_r").alias(f"_by_{name}"))
+        lines = lines.join(F.broadcast(named), F.upper(utrim(column)) == F.col(f"_{name}"), "left")
+    days = F.when(F.size("weekdays") > 0, F.array_distinct("weekdays")).otherwise(F.sequence(F.lit(0), F.lit(6)))
+    others = rules.where(F.col("index").isNull()).select(F.explode(days).alias("_day"), rule.alias("_r")).groupBy("_day").agg(F.collect_list("_r").alias("_by_none"))
+    lines = lines.join(F.broadcast(others), F.weekday("business_date") == F.col("_day"), "left")
+    met = F.concat(*[F.coalesce(f"_by_{name}", none) for name in [*PROMOTION_LISTS, "none"]])
+
+    def holds(r: F.Column) -> F.Column:
+        day = F.col("business_date")
+        found = (F.size(r["weekdays"]) == 0) | F.array_contains(r["weekdays"], F.weekday(day))
+        if dated:
+            found = found & (r["date_from"].isNull() | (r["date_from"] <= day)) & (r["date_to"].isNull() | (day <= r["date_to"]))
+        for name, column in PROMOTION_LISTS.items():
+            listed = F.array_contains(r[f"p_{name}"], F.coalesce(F.upper(utrim(column)), F.lit("")))
+            found = found & ((F.size(r[f"p_{name}"]) == 0) | (F.col(column).isNotNull() & listed))
+        return F.coalesce(found, F.lit(False))
+
+    return lines.select(*lines_cat.columns, F.explode(F.filter(met, holds)).alias("_rule")).select(
+        *lines_cat.columns, "_rule.promotion_id", "_rule.products", "_rule.discounts")
+
+
+def promotion_uplift(lines_cat: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Sales of each dated promotion per trading day, against the same weekdays just before it.
+
+    The base range is the promotion's range moved back by the fewest whole weeks that leave no overlap. A
+    trading day is a date on which any store sold anything. ``uplift_pct`` is NULL without base sales.
+    """
+    length = F.datediff("date_to", "date_from") + 1
+    back = (F.ceil(length / 7) * 7).cast("int")
+    ranged = promotions.dropDuplicates(["id"]).where("date_from <= date_to").select(
+        F.col("id").alias("promotion_id"), F.inline(F.array(
+            F.struct(F.lit(False).alias("base"), F.col("date_from").alias("since"), F.col("date_to").alias("until")),
+            F.struct(F.lit(True).alias("base"), F.date_sub("date_from", back).alias("since"), F.date_sub("date_to", back).alias("until")))))
+    within = F.col("business_date").between(F.col("since"), F.col("until"))
+    # Few rows for each day and promotion are left before ranges are looked at.
+    daily = promotion_lines(lines_cat, promotions, dated=False).groupBy("promotion_id", *RK).agg(dsum("sub_total").alias("sales")).groupBy(
+        "promotion_id", "business_date").agg(F.sum("sales").alias("sales"), F.count("*").alias("receipts"))
+    sold = daily.join(F.broadcast(ranged), "promotion_id").where(within).groupBy("promotion_id", "base").agg(
+        F.sum("sales").alias("sales"), F.sum("receipts").alias("receipts"))
+    open_days = lines_cat.select("business_date").distinct().join(F.broadcast(ranged), within).groupBy("promotion_id", "base").agg(F.count("*").alias("days"))
+    both = ranged.join(sold, ["promotion_id", "base"], "left").join(open_days, ["promotion_id", "base"], "left")
+
+    def of(base: bool, value: F.Column) -> F.Column:
+        return F.max(F.when(F.col("base") == base, value))
+
+    def count(column: str) -> F.Column:
+        return F.coalesce(F.col(column), F.lit(0)).cast("long")
+
+    sales = rnd(F.coalesce("sales", dec(F.lit(0))))
+    out = both.groupBy("promotion_id").agg(
+        of(True, F.col("since")).alias("base_from"),
+        *[of(base, value).alias(prefix + name) for base, prefix in ((False, ""), (True, "base_"))
+          for name, value in (("sales", sales), ("receipts", count("receipts")), ("trading_days", count("days")))])
+    rate = (F.col("sales") / F.col("trading_days")) / (F.col("base_sales") / F.col("base_trading_days"))
+    return out.withColumn("uplift_pct", F.when((F.col("base_sales") > 0) & (F.col("trading_days") > 0), 100 * (rate - 1)))
 
 
 def promotion_matches(matched: DataFrame) -> DataFrame:

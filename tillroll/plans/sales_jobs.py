@@ -232,6 +232,12 @@ def promotion_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.promotion_matches(_promotion_lines(SalesInputs(spark, data_dir)))
 
 
+def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Did each promotion sell more than the same weekdays just before it?"""
+    s = SalesInputs(spark, data_dir)
+    return rp.promotion_uplift(sl.with_category(s.kept, s.items), s.promotions)
+
+
 def promotion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotion report; the matched lines feed detail, month and summary rows, so they are
     written once."""
