@@ -94,21 +94,6 @@ def contains_any(c: Column, words) -> Column:
     return cond
 
 
-def normalize_name(c: Column | str, style: str = "compact") -> Column:
-    """Normalised name for matching.
-
-    'compact': lower-case without spaces, brackets, dots and underscores;
-    'no_space': lower-case without white space; 'no_brackets': the same without bracketed text;
-    'code': upper-case letters and digits only, without bracketed text or the word 'update'.
-    """
-    c = col_of(c)
-    if style == "compact":
-        return F.regexp_replace(F.lower(c), r"[ ()._]", "")
-    if style == "no_space":
-        return F.lower(strip_all_ws(c))
-    if style == "no_brackets":
-        return F.lower(strip_all_ws(F.regexp_replace(c, r"\([^)]*\)", "")))
-    if style == "code":
-        no_br = F.regexp_replace(F.upper(c), r"\([^)]*\)", "")
-        return F.regexp_replace(F.regexp_replace(no_br, "UPDATE", ""), r"[^A-Z0-9]", "")
-    raise ValueError(f"unknown style {style!r}")
+def normalize_name(c: Column | str) -> Column:
+    """A name for matching: lower-case, without spaces, brackets, dots and underscores."""
+    return F.regexp_replace(F.lower(col_of(c)), r"[ ()._]", "")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import dec, rnd
 from tillroll.functions.rules import CHANNELS, INCLUSIVE_TAX_RATE, JOURNAL_TENDER_WORDS, TERMINAL_CHANNELS
 from tillroll.functions.text import blank_to_null, contains_any, first_number_in, parse_amount, upper_trim, utrim
 from tillroll.operators.sales import line_net
@@ -474,3 +475,18 @@ class JournalParse:
         self.valid_lines = valid_lines(self.final_lines, self.summary)
         self.payments = journal_payments(self.classes, self.summary)
         self.wastage = wastage_log(self.summary)
+
+
+def till_overlap(union: DataFrame) -> DataFrame:
+    """Per store and day of the sales union: what tills and journal each hold, and how much may count twice."""
+    journal = F.col("source_database") == "JOURNAL"
+
+    def of(name: str, system: F.Column) -> list[F.Column]:
+        return [F.count_distinct(F.when(system, F.col("sales_no"))).alias(f"{name}_receipts"),
+                rnd(F.coalesce(F.sum(F.when(system, dec("net_amount"))), dec(F.lit(0)))).alias(f"{name}_net"), F.bool_or(system).alias(f"_{name}")]
+
+    days = union.groupBy("store_name", "business_date").agg(*of("till", ~journal), *of("journal", journal))
+    found = F.when(F.col("_till") & F.col("_journal"), "both").when(F.col("_till"), "till").otherwise("journal")
+    less = F.greatest(F.least("till_net", "journal_net"), F.lit(0.0))
+    return days.select("store_name", "business_date", "till_receipts", "till_net", "journal_receipts", "journal_net",
+                       found.alias("found_in"), F.when(found == "both", less).otherwise(0.0).alias("counted_twice"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import DAY_ABBREVIATIONS, first_allowed_day, parse_weekdays, sheet_date
 from tillroll.functions.rules import DEFAULT_BRAND, MOQ_RULES, SUPPLY_BANDS, SUPPLY_ORDER_DAYS
-from tillroll.functions.text import (alnum_upper, blank_to_null, collapse_ws, strip_all_ws, try_double,
+from tillroll.functions.text import (alnum_upper, blank_to_null, collapse_ws, normalize_name, strip_all_ws, try_double,
                                      upper_trim, utrim)
 
 SHEET = ["file", "sheet"]
@@ -219,20 +219,25 @@ def sheets_showing_week(cells: DataFrame, week_start: dt.date, max_row: int = 30
     return _sheet_cols(hit.select(*SHEET).distinct())
 
 
-def append_orders(existing: DataFrame, late_cells: DataFrame, week_start: dt.date) -> DataFrame:
-    """Consolidated weekly pack: late sheets showing a target-week date replace earlier sheets of the
-    same (supplier, outlet); keyed by (week_start, supplier, outlet) so outlets never overwrite
-    each other."""
-    late = sheets_showing_week(late_cells, week_start).select("file", "sheet", "outlet", "supplier")
-    late_one = late.groupBy("supplier", "outlet").agg(F.max(F.struct("file", "sheet")).alias("s")).select(
-        "supplier", "outlet", F.col("s.file").alias("file"), F.col("s.sheet").alias("sheet"), F.lit("late").alias("source")
-    )
-    kept = existing.select("file", "sheet", "outlet", "supplier").join(
-        late_one.select("supplier", "outlet"), ["supplier", "outlet"], "left_anti"
-    ).withColumn("source", F.lit("existing"))
-    return kept.unionByName(late_one).withColumn("week_start", F.lit(week_start)).select(
-        "week_start", "supplier", "outlet", "file", "sheet", "source"
-    )
+def arrivals(uploads: DataFrame) -> DataFrame:
+    """When each form first reached the back office; forms without a known time are left out."""
+    return uploads.where(F.col("uploaded").isNotNull()).groupBy("file").agg(F.min("uploaded").alias("arrived"))
+
+
+def append_orders(cells: DataFrame, arrived: DataFrame, week_start: dt.date, packed_on: dt.date) -> DataFrame:
+    """The weekly pack after late forms were added: one sheet per outlet and supplier.
+
+    The pack was made at the end of ``packed_on``, from the ordering sheets of all forms that had
+    arrived by then or whose arrival isn't known. A sheet of a later form that shows a date of the target week
+    takes the place of the earlier one, or is added, even without quantities; the last to arrive wins.
+    """
+    key = ["outlet", "supplier"]
+    after = arrived.where(F.to_date("arrived") > F.lit(packed_on))
+    in_time = sheets_with_orders(cells, week_start).join(after, "file", "left_anti")
+    pack = in_time.groupBy(*key).agg(F.max(F.struct("file", "sheet")).alias("old"))
+    late = sheets_showing_week(cells, week_start).join(after, "file").groupBy(*key).agg(F.max(F.struct("arrived", "file", "sheet")).alias("new"))
+    return pack.join(late, key, "full").select(
+        *key, F.coalesce("new.file", "old.file").alias("file"), F.coalesce("new.sheet", "old.sheet").alias("sheet"), F.col("new").isNotNull().alias("appended"))
 
 
 WEEKDAY_COLUMNS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
@@ -310,33 +315,42 @@ def resolve_outlet_names(cells: DataFrame, outlets_clean: DataFrame) -> DataFram
     )
 
 
+def _starts(text: F.Column) -> F.Column:
+    """All runs of one to three characters of a text: one of them starts any text that it contains."""
+    at = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    return F.flatten(F.transform(at, lambda i: F.transform(F.array(*[F.lit(n) for n in (1, 2, 3)]), lambda n: F.substring(text, i, n))))
+
+
 def fuzzy_outlet_match(texts: DataFrame, outlets_clean: DataFrame) -> DataFrame:
     """Ranked fuzzy match of distinct free texts to outlets.
 
     Ranks: 1 equal to the name; 2 contains the name; 3 contains the last two words of the
     full name; 4 holds the code as a whole word; 5 first four letters or digits agree.
-    The outlet table is a small dimension, broadcast against the distinct texts.
+    Texts meet only outlets with which they share a key: three characters that start what they
+    must contain, a word that is the code, or the first four letters. The outlet table is a small
+    dimension and broadcast.
     """
     t = texts.select("raw_text").where(F.col("raw_text").isNotNull() & (utrim("raw_text") != "")).distinct()
-    t = t.withColumn("_u", collapse_ws(F.upper("raw_text"))).withColumn(
-        "_words", F.split(F.col("_u"), r"[^A-Z0-9]+")
-    ).withColumn("_a4", F.substring(alnum_upper("_u"), 1, 4))
-    o = F.broadcast(outlets_clean.select(
-        "code",
-        collapse_ws(F.upper("name")).alias("_name"),
-        F.regexp_extract(collapse_ws(F.upper(F.coalesce("full_name", F.lit("")))), r"(\S+ \S+)$", 1).alias("_last2"),
-        F.substring(alnum_upper("name"), 1, 4).alias("_n4"),
-    ))
-    c1 = F.col("_u") == F.col("_name")
-    c2 = (F.col("_name") != "") & F.col("_u").contains(F.col("_name"))
-    c3 = (F.col("_last2") != "") & F.col("_u").contains(F.col("_last2"))
-    c4 = F.array_contains(F.col("_words"), F.col("code"))
-    c5 = (F.length("_a4") > 0) & (F.col("_a4") == F.col("_n4"))
-    j = t.join(o, c1 | c2 | c3 | c4 | c5, "inner")
-    rank = F.when(c1, 1).when(c2, 2).when(c3, 3).when(c4, 4).otherwise(5)
-    best = j.withColumn("rank", rank).groupBy("raw_text").agg(
-        F.min(F.struct("rank", "code")).alias("b")
-    )
+    t = t.withColumn("_u", collapse_ws(F.upper("raw_text")))
+
+    def keys(kind: str, values: F.Column) -> F.Column:
+        return F.transform(values, lambda v: F.concat(F.lit(kind), v))
+
+    offered = F.array_distinct(F.concat(
+        keys("text ", _starts(F.col("_u"))), keys("code ", F.split("_u", r"[^A-Z0-9]+")), keys("start ", F.array(F.substring(alnum_upper("_u"), 1, 4)))))
+    name = collapse_ws(F.upper("name"))
+    last_two = F.regexp_extract(collapse_ws(F.upper(F.coalesce("full_name", F.lit("")))), r"(\S+ \S+)$", 1)
+    start = F.substring(alnum_upper("name"), 1, 4)
+
+    def rule(rank: int, kind: str, key: F.Column, held: F.Column) -> F.Column:
+        return F.struct(F.lit(rank).alias("rank"), F.when(key != "", F.concat(F.lit(kind), key)).alias("_key"), held.alias("_held"))
+
+    rules = outlets_clean.select("code", name.alias("_name"), F.inline(F.array(
+        rule(2, "text ", F.substring(name, 1, 3), name), rule(3, "text ", F.substring(last_two, 1, 3), last_two),
+        rule(4, "code ", F.col("code"), F.lit("")), rule(5, "start ", start, F.lit("")))))
+    met = t.select("raw_text", "_u", F.explode(offered).alias("_key")).join(F.broadcast(rules), "_key").where(F.col("_u").contains(F.col("_held")))
+    rank = F.when(F.col("_u") == F.col("_name"), 1).otherwise(F.col("rank"))
+    best = met.groupBy("raw_text").agg(F.min(F.struct(rank.alias("rank"), "code")).alias("b"))
     return best.select("raw_text", F.col("b.code").alias("outlet_code"), F.col("b.rank").cast("int").alias("rank"))
 
 
@@ -438,6 +452,56 @@ def coverage_checklist(requirements: DataFrame, sheets: DataFrame, resolved: Dat
     return no_file.unionByName(warn).unionByName(codes)
 
 
+def sheets_by_week(cells: DataFrame, year: int) -> DataFrame:
+    """Visible order sheets with a positive number, once for each week in which they order; text dates fall in ``year``."""
+    forms = order_forms(cells)
+    cols = dated_columns(forms, day_header_rows(forms), dt.date(year, 7, 2))
+    ordered = forms.where(F.col("num") > 0).select(*SHEET, "row_no", "col_no").join(cols, [*SHEET, "col_no"]).where(F.col("row_no") > F.col("date_row"))
+    return _sheet_cols(ordered.select(*SHEET, F.trunc("date", "week").alias("week_start")).distinct())
+
+
+def compare_sets(required: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of two tables with equal columns, each once, with ``required`` and ``found``: which of the two have it."""
+    parts = ((required.intersect(found), True, True), (required.subtract(found), True, False), (found.subtract(required), False, True))
+    first, *rest = [rows.withColumns({"required": F.lit(r), "found": F.lit(f)}) for rows, r, f in parts]
+    for part in rest:
+        first = first.unionByName(part)
+    return first
+
+
+def coverage_history(requirements: DataFrame, sheets: DataFrame, resolved: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """For each week from ``first`` to ``last`` and supplier: who had to order, who did, who is missing and who ordered unasked.
+
+    ``requirements`` (supplier, outlet_code), ``sheets`` from sheets_by_week, ``resolved`` from sheet_outlets.
+    """
+    weeks = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 7 DAYS"))
+    asked = requirements.select(F.explode(weeks).alias("week_start"), "supplier", "outlet_code")
+    named = requirements.select("supplier", upper_trim("supplier").alias("_key")).distinct()
+    codes = resolved.where(~F.col("outlet_code").isin("EMPTY", "UNKNOWN")).select(*SHEET, "outlet_code")
+    got = sheets.where(F.col("week_start").between(F.lit(first), F.lit(last))).withColumnRenamed("supplier", "_key").join(codes, SHEET).join(
+        F.broadcast(named), "_key").select("week_start", "supplier", "outlet_code")
+
+    def listed(where: F.Column) -> F.Column:
+        return F.array_sort(F.collect_list(F.when(where, F.col("outlet_code"))))
+
+    return compare_sets(asked, got).groupBy("week_start", "supplier").agg(
+        F.count_if("required").alias("required"), F.count_if("found").alias("received"), F.count_if(F.col("required") & F.col("found")).alias("present"),
+        listed(~F.col("found")).alias("missing"), listed(~F.col("required")).alias("unexpected"))
+
+
+def form_lines(cells: DataFrame, year: int) -> DataFrame:
+    """Everything ordered on the visible sheets of order forms, for any week: (file, sheet, outlet, supplier, product, delivery_date, qty).
+
+    A product in several blocks of a sheet counts in the lowest one; what stands there twice for a day adds up.
+    """
+    forms = cells.where("visible")
+    blocks = _blocks(forms)
+    last = F.max("block_row").over(Window.partitionBy(*SHEET, "product"))
+    rows = _product_rows(forms, blocks).withColumn("_last", last).where("block_row = _last").drop("_last")
+    lines = _block_quantities(forms, blocks, rows, dt.date(year, 7, 2)).where("qty > 0")
+    return _sheet_cols(lines.groupBy(*SHEET, "product", "delivery_date").agg(F.sum("qty").alias("qty")))
+
+
 def missing_outlets(requirements: DataFrame, checklist: DataFrame) -> DataFrame:
     """Per supplier: required, found (covered) and missing outlet counts, and the missing codes."""
     cov = checklist.where(F.col("status") == "covered").select("supplier", "outlet_code").withColumn("_c", F.lit(True))
@@ -449,10 +513,6 @@ def missing_outlets(requirements: DataFrame, checklist: DataFrame) -> DataFrame:
     ).select("supplier", "required", "found", (F.col("required") - F.col("found")).alias("missing"), "missing_codes")
 
 
-def _supplier_norm(c: F.Column) -> F.Column:
-    return F.regexp_replace(F.lower(c), r"[ ()._]", "")
-
-
 def match_supplier_files(suppliers: DataFrame, files: DataFrame) -> DataFrame:
     """Match suppliers to files by normalised name inside the file stem, preferring a raw prefix.
 
@@ -461,7 +521,7 @@ def match_supplier_files(suppliers: DataFrame, files: DataFrame) -> DataFrame:
     """
     f = files.select("file").distinct().withColumn("_stem", F.regexp_replace("file", r"\.[^.]*$", ""))
     s = F.broadcast(suppliers.select(utrim("supplier").alias("supplier")).distinct().where(F.col("supplier") != ""))
-    cond = F.instr(_supplier_norm(F.col("_stem")), _supplier_norm(F.col("supplier"))) > 0
+    cond = F.instr(normalize_name(F.col("_stem")), normalize_name(F.col("supplier"))) > 0
     j = f.join(s, cond, "inner").withColumn(
         "_prefix", F.lower(F.col("_stem")).startswith(F.lower(F.col("supplier")))
     )

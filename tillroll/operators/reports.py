@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import iso_week_label, month_label, period_label
-from tillroll.functions.money import dec, dsum, ratio, rnd
+from tillroll.functions.money import dec, dsum, format_measure, ratio, rnd
 from tillroll.functions.rules import brand_of, discount_qty
 from tillroll.functions.text import utrim
 from tillroll.operators.sales import RK, wastage_receipts
@@ -542,6 +542,38 @@ def sort_report(report: DataFrame, column: str, ascending: bool = True) -> DataF
     return with_positions(report, primary + ties)
 
 
+#: Columns of the detail report in which ties are sorted, and those shown as money.
+DETAIL_TIES = ["date", "outlet", "bill", "item_name", "payment", "category", "qty", "sales", "discount_name", "discount_sales"]
+DETAIL_MONEY = ["sales", "discount_sales", "nett_sales"]
+
+
+def printed_detail(detail: DataFrame, column: str = "nett_sales", ascending: bool = False) -> DataFrame:
+    """The detail report as displayed: sorted by a column, every line numbered, money as text.
+
+    Numbers are sorted as numbers, before they become text. Missing text is shown, and sorted, as ''.
+    """
+    rows = detail.select(*[F.coalesce(c, F.lit("")).alias(c) if t == "string" else F.col(c) for c, t in detail.dtypes])
+    order = [F.col(column).asc() if ascending else F.col(column).desc(), *[F.col(c).asc() for c in DETAIL_TIES if c != column]]
+    # Adding zero turns -0.0 into 0.0.
+    return with_positions(rows, order).withColumns({c: format_measure(F.col(c) + F.lit(0.0), "money") for c in DETAIL_MONEY})
+
+
+def sales_in_ranges(totals: DataFrame, ranges: dict[str, tuple]) -> DataFrame:
+    """Receipts and net sales of each outlet in several named date ranges at once, with a TOTAL row for each range.
+
+    ``totals`` are the receipt totals. A receipt counts in every range that holds its date.
+    """
+    daily = totals.groupBy("business_date", "store_name").agg(F.count("*").alias("receipts"), F.sum(dec(rnd("net_total"))).alias("net"))
+    named = F.array(*[F.struct(F.lit(name).alias("preset"), F.lit(lo).alias("date_from"), F.lit(hi).alias("date_to")) for name, (lo, hi) in ranges.items()])
+    within = F.filter(named, lambda r: F.col("business_date").between(r["date_from"], r["date_to"]))
+    sums = [F.sum("receipts").alias("receipts"), F.sum("net").alias("net")]
+    outlets = daily.select(F.inline(within), F.col("store_name").alias("outlet"), "receipts", "net").groupBy("preset", "outlet", "date_from", "date_to").agg(*sums)
+    every = totals.sparkSession.createDataFrame([(name, lo, hi) for name, (lo, hi) in ranges.items()], "preset string, date_from date, date_to date")
+    total = every.join(outlets.groupBy("preset").agg(*sums), "preset", "left").withColumn("outlet", F.lit(TOTAL))
+    return outlets.unionByName(total).select(
+        "preset", "outlet", "date_from", "date_to", F.coalesce("receipts", F.lit(0)).cast("long").alias("receipts"), rnd(F.coalesce("net", dec(F.lit(0)))).alias("net_sales"))
+
+
 def top_stores(net: DataFrame, n: int = 10) -> DataFrame:
     """The n stores with most receipts (ties by name), with their net sales; a top-k report."""
     per = net.groupBy("store_name").agg(F.count(F.lit(1)).alias("receipts"), F.sum("net_sales").alias("net_sales"))

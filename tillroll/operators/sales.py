@@ -437,8 +437,26 @@ def active_stores(kept: DataFrame) -> DataFrame:
     )
 
 
-def compare_sets(required: DataFrame, found: DataFrame, key: str = "outlet_code") -> tuple[DataFrame, DataFrame]:
-    """Codes in both sets and codes required but not found, compared trimmed and upper-cased."""
-    r = required.select(upper_trim(key).alias(key)).distinct()
-    f = found.select(upper_trim(key).alias(key)).distinct()
-    return r.intersect(f), r.subtract(f)
+def edited_resends(kept: DataFrame) -> DataFrame:
+    """Lines that a till sent again with other figures, and by how much they may overstate sales.
+
+    Lines equal in everything but their measures are versions of one line. Those without an order time are left
+    out, as they can't be told apart.
+    """
+    line = [c for c in LINE_COLUMNS if c not in MEASURES]
+    return kept.where(F.col("order_datetime").isNotNull()).groupBy(*line).agg(
+        F.count("*").alias("versions"), F.min("sub_total").alias("lowest"), F.max("sub_total").alias("highest"),
+        rnd(dsum("sub_total") - dec(F.max("sub_total"))).alias("overstated")).where("versions > 1")
+
+
+def items_bought_together(kept: DataFrame) -> DataFrame:
+    """Each pair of items that share a receipt, with its receipts and how much more often it occurs than by chance (lift)."""
+    baskets = kept.where(F.col("item_name") != "").groupBy(*RK).agg(F.array_sort(F.collect_set("item_name")).alias("items"))
+    one = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n"))
+    later = F.transform("items", lambda a, i: F.transform(F.slice("items", i + 2, F.size("items")), lambda b: F.struct(a.alias("item_a"), b.alias("item_b"))))
+    pairs = baskets.select(F.inline(F.flatten(later))).groupBy("item_a", "item_b").agg(F.count("*").alias("receipts"))
+    receipts = baskets.count()
+    out = pairs.join(one.select(F.col("item").alias("item_a"), F.col("n").alias("receipts_a")), "item_a").join(
+        one.select(F.col("item").alias("item_b"), F.col("n").alias("receipts_b")), "item_b")
+    lift = F.col("receipts") * F.lit(float(receipts)) / (F.col("receipts_a").cast("double") * F.col("receipts_b"))
+    return out.select("item_a", "item_b", "receipts", "receipts_a", "receipts_b", lift.alias("lift"))

@@ -105,6 +105,11 @@ def _sales_union(s: SalesInputs, p: jr.JournalParse, out_dir: str) -> DataFrame:
     return lines
 
 
+def journal_till_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outlets and days that are in both the receipt journal and the till data."""
+    return jr.till_overlap(journal_sales_union(spark, data_dir))
+
+
 def combined_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The monthly reports over till and journal sales together, so that every outlet appears in one report.
 

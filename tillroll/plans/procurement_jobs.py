@@ -18,8 +18,11 @@ from tillroll.operators import procurement as pr
 from tillroll.session import work_dir
 from tillroll.sources import sinks
 from tillroll.sources.tables import read_table
+from tillroll.sources.workbook import workbook_cells_from_files
 
 AS_OF = dt.date(2024, 3, 8)
+#: First and last order week of the coverage history; text dates without a year fall in this one.
+HISTORY = (dt.date(2024, 1, 1), dt.date(2024, 6, 24))
 SUBJECT_TEMPLATE = "Orders for {month} week {week}"
 BODY_TEMPLATE = "Dear {supplier}, please find attached the orders for week {week} of {month}."
 
@@ -172,14 +175,41 @@ def amended_quantities(spark: SparkSession, data_dir: str, year: int = AS_OF.yea
     return pr.amended_quantities(_cells(spark, data_dir), year)
 
 
-def append_late_orders(spark: SparkSession, data_dir: str, week: Week | None = None) -> DataFrame:
-    """Consolidated pack: forms of the regular uploads, with amended (late) uploads replacing
-    earlier sheets of the same supplier and outlet."""
+def append_late_orders(spark: SparkSession, data_dir: str, week: Week | None = None, out_dir: str | None = None) -> DataFrame:
+    """The weekly pack with the forms that arrived after it was made; it is written to ``weekly_pack`` under ``out_dir``."""
     week = week or Week()
+    pack = pr.append_orders(_cells(spark, data_dir), pr.arrivals(_t(spark, data_dir, "form_uploads")), week.start, week.as_of)
+    return sinks.materialize(pack, f"{out_dir or work_dir(spark, 'late_orders', fresh=True)}/weekly_pack")
+
+
+def order_coverage_history(spark: SparkSession, data_dir: str, first: dt.date = HISTORY[0], last: dt.date = HISTORY[1]) -> DataFrame:
+    """For every order week and supplier: outlets that had to order against those that did."""
     cells = _cells(spark, data_dir)
-    late_files = F.lower(F.col("file")).rlike("amend|adment")
-    existing = pr.sheets_with_orders(cells.where(~late_files), week.start)
-    return pr.append_orders(existing, cells.where(late_files), week.start)
+    return pr.coverage_history(supplier_requirements(spark, data_dir), pr.sheets_by_week(cells, first.year),
+                               pr.sheet_outlets(cells, _outlets(spark, data_dir)), first, last)
+
+
+def order_file_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = HISTORY[0].year) -> DataFrame:
+    """What each outlet ordered, out of order workbooks as files.
+
+    Lock files and other kinds of files are skipped. The cells of all workbooks are written to ``cells`` under
+    ``out_dir``, files that can't be read to ``unreadable_files``, with the reason.
+    """
+    out_dir = out_dir or work_dir(spark, "order_files", fresh=True)
+    files = _t(spark, data_dir, "workbook_files").where(F.lower("name").endswith(".xlsx") & ~F.col("name").startswith("~$"))
+    # Names recur, so a file goes by its number until its lines are known.
+    read = sinks.materialize(workbook_cells_from_files(files.select(F.col("file_id").cast("string").alias("file"), "content")), f"{out_dir}/_read")
+    names = files.select("file_id", F.col("name").alias("file"))
+    sinks.materialize(_named(read.where("error is not null").select("file", "error"), names), f"{out_dir}/unreadable_files")
+    cells = sinks.materialize(_named(read.where("error is null").drop("error"), names), f"{out_dir}/cells")
+    lines = pr.form_lines(cells.withColumn("file", F.col("file_id").cast("string")).drop("file_id"), year)
+    return _named(lines.drop("outlet"), names).select(
+        "file_id", "file", "sheet", F.substring_index("file", "_", 1).alias("outlet"), "supplier", "product", "delivery_date", "qty")
+
+
+def _named(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Rows whose ``file`` holds a file number, with the number as ``file_id`` and the file's name."""
+    return rows.withColumn("file_id", F.col("file").cast("long")).drop("file").join(names, "file_id")
 
 
 def supplier_weekly_summary(spark: SparkSession, data_dir: str, week: Week | None = None) -> DataFrame:

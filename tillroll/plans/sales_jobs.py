@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import date_preset
 from tillroll.functions.money import rnd
 from tillroll.operators import allocation as al
 from tillroll.operators import receipts as rc
@@ -35,6 +36,13 @@ SEARCH_TEXT = "spicy Ramen visa"
 TENDER_ANALYSIS = ("GRABPAY", "NETS")
 AVERAGE_RANGE = (dt.date(2024, 2, 1), dt.date(2024, 2, 29))
 
+# The day on which managers open their overview, and the ranges that it shows.
+GLANCE_DAY = dt.date(2024, 4, 17)
+GLANCE_PRESETS = {
+    "Today": ("today", None), "Yesterday": ("yesterday", None), "Last 7 Days": ("last_n_days", 7), "Last 30 Days": ("last_n_days", 30),
+    "This Month": ("this_month", None), "Last Month": ("last_month", None), "This Year": ("this_year", None), "Last Year": ("last_year", None),
+}
+
 
 def conform_sales_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean lines; rows without a date are written as they came to ``rejected_lines`` under ``out_dir``."""
@@ -205,6 +213,28 @@ def order_report_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.order_payment_report(payment_report_monthly(spark, data_dir))
 
 
+def sales_at_a_glance(spark: SparkSession, data_dir: str, as_of: dt.date = GLANCE_DAY) -> DataFrame:
+    """Receipts and net sales per outlet for all preset date ranges, from today to last year."""
+    ranges = {name: date_preset(preset, as_of, days) for name, (preset, days) in GLANCE_PRESETS.items()}
+    since, until = min(lo for lo, _ in ranges.values()), max(hi for _, hi in ranges.values())
+    return rp.sales_in_ranges(SalesInputs(spark, data_dir, SalesFilter(date_from=since, date_to=until)).totals, ranges)
+
+
+def printed_detail_report(spark: SparkSession, data_dir: str, column: str = "nett_sales", ascending: bool = False) -> DataFrame:
+    """The whole detail report as displayed, sorted by a chosen column."""
+    return rp.printed_detail(detail_report(spark, data_dir), column, ascending)
+
+
+def edited_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that tills sent again with changed figures."""
+    return sl.edited_resends(SalesInputs(spark, data_dir).kept)
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which menu items are bought together, to plan bundles."""
+    return sl.items_bought_together(SalesInputs(spark, data_dir).kept)
+
+
 def top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.top_stores(SalesInputs(spark, data_dir).net)
 

@@ -57,13 +57,19 @@ def intake_rows(messages: DataFrame, outlets_clean: DataFrame) -> DataFrame:
     return att.withColumn("is_amendment", amend).select(*INTAKE_COLUMNS)
 
 
-def append_new(rows: DataFrame, table_path: str, key: list[str]) -> None:
-    """Append rows whose key is not yet in the table (idempotent append)."""
+def append_new(rows: DataFrame, table_path: str, key: list[str], date_col: str) -> None:
+    """Append rows whose key is not yet in the table (idempotent append).
+
+    The table is split by day of ``date_col``. Rows of one key share a day, so only the days of this batch are
+    looked through, however long the table gets.
+    """
     spark = rows.sparkSession
-    new = rows.dropDuplicates(key)
+    new = rows.dropDuplicates(key).withColumn("day", F.to_date(date_col))
     if exists(spark, table_path):
-        new = new.join(spark.read.parquet(table_path).select(*key), key, "left_anti")
-    new.write.mode("append").parquet(table_path)
+        days = [r[0] for r in new.select("day").distinct().collect()]  # calendar days, so few
+        known = F.col("day").isin([d for d in days if d]) | F.lit(None in days) & F.col("day").isNull()
+        new = new.join(spark.read.parquet(table_path).where(known).select(*key), key, "left_anti")
+    new.write.mode("append").partitionBy("day").parquet(table_path)
 
 
 def mail_intake_stream(spark: SparkSession, messages_dir: str, outlets: DataFrame, table_path: str,
@@ -73,8 +79,8 @@ def mail_intake_stream(spark: SparkSession, messages_dir: str, outlets: DataFram
     stream = _file_stream(spark, MAIL_MESSAGES, messages_dir, file_glob, max_files_per_trigger)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        append_new(intake_rows(batch, outlets_clean), table_path, INTAKE_KEY)
+        append_new(intake_rows(batch, outlets_clean), table_path, INTAKE_KEY, "received")
 
     q = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
-    return spark.read.parquet(table_path)
+    return spark.read.parquet(table_path).select(*INTAKE_COLUMNS)
