@@ -1,12 +1,15 @@
 """Side outputs of jobs, read back as written."""
 
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators.sales import RK
+from tillroll.operators import reports as rp
+from tillroll.operators.sales import RK, SalesFilter
 from tillroll.plans import journal_jobs, procurement_jobs, sales_jobs
+from tillroll.sources.sinks import read_parts
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +58,10 @@ def test_supplies_orders_add_up_to_the_monthly_quantities(spark, odd, tmp_path):
     orders = procurement_jobs.monthly_supply_orders(spark, odd).select(*key, F.round("quantity", 6).alias("q")).collect()
     assert total == {(r.file, r.supplier, r.outlet): r.q for r in orders} and total
     procurement_jobs.monthly_supplies_run(spark, odd, str(tmp_path))
-    assert spark.read.parquet(f"{tmp_path}/orders").count() == lines.count()
+    written = read_parts(spark, str(tmp_path), "orders", "file")
+    assert written.select(lines.columns).exceptAll(lines).isEmpty() and written.count() == lines.count()
+    folders = {tuple(p.split("/")[-4::2]) for p in glob.glob(f"{tmp_path}/orders/file=*/run=*/supplier=*/*.parquet")}
+    assert {(f[5:], s[9:]) for f, s in folders} == {(r.file, r.supplier) for r in lines.select("file", "supplier").distinct().collect()}
 
 
 def test_combined_reports_cover_outlets_of_both_systems(spark, odd, tmp_path):
@@ -66,5 +72,27 @@ def test_combined_reports_cover_outlets_of_both_systems(spark, odd, tmp_path):
     sold = lines.agg(F.sum("net_amount")).first()[0]
     billed = report.where("level = 'outlet_total'").agg(F.sum("bill_sales")).first()[0]
     assert abs(sold - billed) < 0.06 * report.count()
-    for name in ("discount_report", "product_report", "promotion_report"):
-        assert "outlet" in spark.read.parquet(f"{tmp_path}/{name}").columns
+    # A store's sales stand under one brand, in all reports.
+    brand = {r.store_name: f"{r.brand} All" for r in rp.store_brands(lines).collect()}
+    for name, measure in (("discount_report", "discount_sales"), ("product_report", "sales")):
+        sums = {}
+        rows = spark.read.parquet(f"{tmp_path}/{name}").groupBy("level", "outlet").agg(F.sum(measure).alias("x"), F.count("*").alias("n")).collect()
+        for r in rows:
+            outlet = r.outlet if r.level == "brand" else brand[r.outlet]
+            sums.setdefault(outlet, {}).setdefault(r.level, [0, 0])
+            sums[outlet][r.level] = [sums[outlet][r.level][0] + r.x, sums[outlet][r.level][1] + r.n]
+        assert sums and all(abs(s["brand"][0] - s["outlet"][0]) < 0.051 * (s["brand"][1] + s["outlet"][1]) for s in sums.values())
+    assert "outlet" in spark.read.parquet(f"{tmp_path}/promotion_report").columns
+
+
+def test_written_reports_equal_the_single_ones(spark, odd, tmp_path):
+    """With a filter that lets everything pass, each written report is that of its own job."""
+    sales_jobs.sales_report_run(spark, odd, SalesFilter(), str(tmp_path))
+    single = {"payment_monthly": sales_jobs.payment_report_monthly, "discount_daily": sales_jobs.discount_daily, "discount_weekly": sales_jobs.discount_report_weekly,
+              "product_monthly": sales_jobs.product_report_monthly, "product_weekly": sales_jobs.product_report_weekly,
+              "promotion_monthly": sales_jobs.promotion_report, "promotion_weekly": sales_jobs.promotion_report_weekly}
+    for name, job in single.items():
+        written, want = spark.read.parquet(f"{tmp_path}/{name}"), job(spark, odd)
+        assert written.columns == want.columns and written.count() == want.count() > 0
+        # Sums of doubles may end differently in the last place, on either side of a half.
+        assert written.exceptAll(want).count() <= want.count() / 500, name

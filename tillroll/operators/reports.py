@@ -129,11 +129,12 @@ def payment_report(daily: DataFrame, grain: str) -> DataFrame:
     return out.select(*cols)
 
 
-def discount_daily(kept: DataFrame, totals: DataFrame) -> DataFrame:
-    """Daily discount report per outlet and discount name, with '<brand> All' rows.
+def discount_sums(kept: DataFrame, totals: DataFrame, brands: DataFrame | None = None) -> DataFrame:
+    """Discounts per day, store and discount name, unrounded: the input of the discount reports.
 
-    Only lines with ``disc_amt > 0``; bill sales adds the receipt net once per receipt and
-    discount name; ratios are shares of the outlet-day (brand-day) sums over names.
+    Only lines with ``disc_amt > 0``; bill sales adds the receipt net once per receipt and discount name.
+    ``brands`` gives each store one brand; without it a row has the brand of the greatest source among
+    its own lines.
     """
     day = "business_date"
     d = kept.where(F.col("disc_amt") > 0).withColumn("discount_name", F.coalesce("disc_name", F.lit("")))
@@ -147,6 +148,13 @@ def discount_daily(kept: DataFrame, totals: DataFrame) -> DataFrame:
         F.sum(F.coalesce("net_total", dec(F.lit(0)))).alias("bill"),
         brand_of(F.max("src")).alias("brand"),
     )
+    return outlet if brands is None else outlet.drop("brand").join(brands, "store_name")
+
+
+def discount_daily(outlet: DataFrame) -> DataFrame:
+    """Daily discount report out of its sums: outlet rows and '<brand> All' rows, with shares of the
+    outlet-day (brand-day) sums over names. The sums are read twice, so they should be a written table."""
+    day = "business_date"
 
     def with_ratios(df, part, outlet_col, level):
         w = Window.partitionBy(*part)
@@ -222,21 +230,34 @@ def product_outlet_rows(lines_cat: DataFrame, payments: DataFrame, totals: DataF
     )
     outlet = per_receipt.groupBy("period", "store_name", "item_name", "category").agg(
         F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("tx"), F.sum("qty").alias("qty"),
-        F.sum("wastage").alias("wastage"), F.sum("bill").alias("bill"), brand_of(F.max("src")).alias("brand"),
+        F.sum("wastage").alias("wastage"), F.sum("bill").alias("bill"), F.max("src").alias("src"),
     )
-    if brands is not None:
-        outlet = outlet.drop("brand").join(brands, "store_name")
+    outlet = with_brand(outlet, brands)
     outlet_receipts = lines.select("period", *RK).distinct().groupBy("period", "store_name").agg(
         F.count(F.lit(1)).alias("o_tx")
     )
     return outlet, outlet_receipts
 
 
+def with_brand(outlet: DataFrame, brands: DataFrame | None = None) -> DataFrame:
+    """The brand of each row's store, or, without ``brands``, of its greatest source."""
+    return outlet.withColumn("brand", brand_of("src")) if brands is None else outlet.join(brands, "store_name")
+
+
+def coarser_products(outlet: DataFrame, outlet_receipts: DataFrame, grain: str, brands: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Daily product report inputs added up to a coarser grain: a receipt lies in one day, so counts add up too."""
+    label = period_label(F.to_date("period"), grain).alias("period")
+    sums = [F.sum(c).alias(c) for c in ("sales", "tx", "qty", "wastage", "bill")]
+    rows = outlet.groupBy(label, "store_name", "item_name", "category").agg(*sums, F.max("src").alias("src"))
+    return with_brand(rows, brands), outlet_receipts.groupBy(label, "store_name").agg(F.sum("o_tx").alias("o_tx"))
+
+
 def product_report_from(outlet: DataFrame, outlet_receipts: DataFrame, grain: str = "monthly",
                         bill_share: bool = False) -> DataFrame:
     """Product report from its outlet rows: four shares within the outlet (brand) rows of a
-    period, and '<brand> All' rows summing the outlet rows. ``bill_share`` adds ``bill_ratio``,
-    the share of the summed bill sales."""
+    period, and '<brand> All' rows summing the outlet rows. The wastage ratio is wastage /
+    (outlet quantity + outlet wastage). ``bill_share`` adds ``bill_ratio``, the share of the summed
+    bill sales. The rows are read several times, so they should be written tables."""
     outlet_tot = outlet.groupBy("period", "store_name").agg(
         F.sum("sales").alias("o_sales"), F.sum("qty").alias("o_qty"), F.sum("wastage").alias("o_w"),
         F.sum("bill").alias("o_bill"), F.max("brand").alias("brand"),
@@ -273,16 +294,6 @@ def product_report_from(outlet: DataFrame, outlet_receipts: DataFrame, grain: st
     return out if grain != "period" else out.drop("period")
 
 
-def product_report(lines_cat: DataFrame, payments: DataFrame, totals: DataFrame, grain: str = "monthly") -> DataFrame:
-    """Product report per period, outlet, item and category with '<brand> All' rows.
-
-    The wastage ratio is wastage / (outlet quantity + outlet wastage); ratios are computed
-    at the report grain within the outlet (brand) rows of a period.
-    """
-    outlet, outlet_receipts = product_outlet_rows(lines_cat, payments, totals, grain)
-    return product_report_from(outlet, outlet_receipts, grain)
-
-
 def _upper_array(c: str) -> F.Column:
     return F.transform(F.coalesce(F.col(c), F.array().cast("array<string>")), lambda x: F.upper(utrim(x)))
 

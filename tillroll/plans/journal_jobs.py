@@ -15,6 +15,7 @@ from tillroll.operators import journal as jr
 from tillroll.operators import receipts as rc
 from tillroll.operators import reports as rp
 from tillroll.operators import sales as sl
+from tillroll.plans import sales_jobs as sj
 from tillroll.plans.sales_inputs import SalesInputs
 from tillroll.session import work_dir
 from tillroll.sources import sinks, snapshots
@@ -124,10 +125,11 @@ def combined_report_run(spark: SparkSession, data_dir: str, out_dir: str | None
     payments = sinks.materialize(payments, f"{out_dir}/_payments")
     totals = sinks.materialize(rc.union_totals(lines), f"{out_dir}/_receipt_totals")
     alloc = sinks.materialize(al.tender_allocation(rc.receipt_payments(totals, payments)), f"{out_dir}/_tender_allocation")
+    brands = rp.store_brands(lines)
     written = sinks.write_reports({
         "payment_report": rp.payment_report(rp.payment_daily(alloc, totals), "monthly"),
-        "discount_report": rp.discount_report(rp.discount_daily(lines, totals), "monthly"),
-        "product_report": rp.product_report(lines, payments, totals, "monthly"),
+        "discount_report": rp.discount_report(sj.written_discounts(lines, totals, brands), "monthly"),
+        "product_report": rp.product_report_from(*sj.written_products(lines, payments, totals, "monthly", brands), "monthly"),
         "promotion_report": rp.promotion_report(rp.promotion_lines(lines, s.promotions), "monthly"),
     }, out_dir)
     return spark.read.parquet(written["payment_report"])

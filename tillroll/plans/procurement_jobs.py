@@ -383,7 +383,7 @@ def monthly_supply_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_supplies_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the month's supplies orders and the minimum-order check; returns the order lines.
 
-    Both tables are partitioned by supplies file, so a rerun replaces the orders of its files only.
+    Each supplier's order of a supplies file has a folder of its own. A rerun replaces the orders of its files only.
     """
     out_dir = out_dir or work_dir(spark, "supplies_run", fresh=True)
     cells = _cells(spark, data_dir)
@@ -392,7 +392,5 @@ def monthly_supplies_run(spark: SparkSession, data_dir: str, out_dir: str | None
     amounts = sinks.materialize(pr.supplies_amounts(cells, lines), f"{stage}/supplies_amounts")
     checks = pr.check_moq(amounts)
     orders = sinks.materialize(pr.supply_order_lines(lines, pr.monthly_orders(amounts), checks), f"{stage}/order_lines")
-    for name, df in (("orders", orders), ("minimum_order_check", checks)):
-        (df.sortWithinPartitions("file", "supplier").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("file").parquet(f"{out_dir}/{name}"))
+    sinks.replace_parts({"orders": orders, "minimum_order_check": checks}, out_dir, "file", lines.select("file"), within={"orders": ["supplier"]})
     return orders

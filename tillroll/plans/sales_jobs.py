@@ -239,19 +239,33 @@ def top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.top_stores(SalesInputs(spark, data_dir).net)
 
 
+def written_discounts(kept: DataFrame, totals: DataFrame, brands: DataFrame | None = None) -> DataFrame:
+    """Daily discount report; its sums feed outlet and brand rows, so they are written once."""
+    stage = work_dir(kept.sparkSession, "intermediate", fresh=True)
+    return rp.discount_daily(sinks.materialize(rp.discount_sums(kept, totals, brands), f"{stage}/discount_sums"))
+
+
+def written_products(lines_cat: DataFrame, payments: DataFrame, totals: DataFrame, grain: str, brands: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Inputs of the product report at a grain, written once, as the report reads them several times."""
+    rows = rp.product_outlet_rows(lines_cat, payments, totals, grain, brands)
+    stage = work_dir(lines_cat.sparkSession, "intermediate", fresh=True)
+    outlet, receipts = (sinks.materialize(df, f"{stage}/{name}") for df, name in zip(rows, ("product_rows", "outlet_receipts")))
+    return outlet, receipts
+
+
 def discount_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     s = SalesInputs(spark, data_dir)
-    return rp.discount_report(rp.discount_daily(s.kept, s.totals), "daily")
+    return rp.discount_report(written_discounts(s.kept, s.totals), "daily")
 
 
 def discount_report_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     s = SalesInputs(spark, data_dir)
-    return rp.discount_report(rp.discount_daily(s.kept, s.totals), "monthly")
+    return rp.discount_report(written_discounts(s.kept, s.totals), "monthly")
 
 
 def product_report_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     s = SalesInputs(spark, data_dir)
-    return rp.product_report(sl.with_category(s.kept, s.items), s.payments, s.totals, "monthly")
+    return rp.product_report_from(*written_products(sl.with_category(s.kept, s.items), s.payments, s.totals, "monthly"), "monthly")
 
 
 def _promotion_lines(s: SalesInputs) -> DataFrame:
@@ -279,14 +293,12 @@ def promotion_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_report_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discounts per outlet and week."""
     s = SalesInputs(spark, data_dir)
-    return rp.discount_report(rp.discount_daily(s.kept, s.totals), "weekly")
+    return rp.discount_report(written_discounts(s.kept, s.totals), "weekly")
 
 
 def _product_report(s: SalesInputs, grain: str) -> DataFrame:
-    rows = rp.product_outlet_rows(sl.with_category(s.kept, s.items), s.payments, s.totals, grain, rp.store_brands(s.kept))
-    stage = work_dir(s.spark, "intermediate", fresh=True)
-    outlet, receipts = (sinks.materialize(df, f"{stage}/{name}") for df, name in zip(rows, ("product_rows", "outlet_receipts")))
-    return rp.product_report_from(outlet, receipts, grain, bill_share=True)
+    rows = written_products(sl.with_category(s.kept, s.items), s.payments, s.totals, grain, rp.store_brands(s.kept))
+    return rp.product_report_from(*rows, grain, bill_share=True)
 
 
 def product_report_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,7 +320,7 @@ def _trading_days(kept: DataFrame) -> int:
 def discount_brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discounts of each brand per trading day and active store."""
     s = SalesInputs(spark, data_dir)
-    report = rp.discount_report(rp.discount_daily(s.kept, s.totals), "period")
+    report = rp.discount_report(written_discounts(s.kept, s.totals), "period")
     return rp.brand_summary(report, sl.active_stores(s.kept), _trading_days(s.kept), ["discount_sales", "quantity", "transactions"],
                             [F.asc("outlet"), F.asc("discount_sales"), F.asc_nulls_last("discount_name")])
 
@@ -347,8 +359,8 @@ def sales_report_run(spark: SparkSession, data_dir: str, spec: SalesFilter = ANA
                      out_dir: str | None = None) -> DataFrame:
     """The analyst's report run: one filter for lines and payments, four reports at four grains.
 
-    Daily payment and discount reports are written once and the coarser grains roll up
-    from the written tables, so the filtered sales are not recomputed per grain. Every
+    Daily payment and discount reports, daily product sums and matched promotions are written once, and
+    all grains come from these tables, so the filtered sales are not recomputed per grain. Every
     report is written as a table under ``out_dir``; returns the monthly payment report.
     """
     s = SalesInputs(spark, data_dir, spec)
@@ -356,16 +368,20 @@ def sales_report_run(spark: SparkSession, data_dir: str, spec: SalesFilter = ANA
     lines = sl.filter_sales(s.kept, s.payments, spec, s.items)
     lines = sinks.materialize(lines, f"{out_dir}/_filtered_lines")
     pays = sinks.materialize(sl.filter_payments(s.payments, lines), f"{out_dir}/_filtered_payments")
-    totals = rc.receipt_totals(lines)
+    totals = sinks.materialize(rc.receipt_totals(lines), f"{out_dir}/_receipt_totals")
     pay_daily = sinks.materialize(_payment_daily(lines, pays), f"{out_dir}/payment_daily_base")
-    disc_daily = sinks.materialize(rp.discount_daily(lines, totals), f"{out_dir}/discount_daily_base")
+    disc_daily = sinks.materialize(written_discounts(lines, totals), f"{out_dir}/discount_daily_base")
     lines_cat = sl.with_category(lines, s.items)
-    promo = rp.promotion_lines(lines_cat, s.promotions)
+    products = written_products(lines_cat, pays, totals, "daily")
+    promo = sinks.materialize(rp.promotion_lines(lines_cat, s.promotions), f"{out_dir}/_promotion_lines")
+    brands = rp.store_brands(lines)
     reports = {}
     for grain in ("daily", "weekly", "monthly", "period"):
+        weekly = grain == "weekly"
+        rows = rp.coarser_products(*(df.drop("brand") for df in products), grain, brands if weekly else None)
         reports[f"payment_{grain}"] = rp.payment_report(pay_daily, grain)
         reports[f"discount_{grain}"] = rp.discount_report(disc_daily, grain)
-        reports[f"product_{grain}"] = rp.product_report(lines_cat, pays, totals, grain)
-        reports[f"promotion_{grain}"] = rp.promotion_report(promo, grain)
+        reports[f"product_{grain}"] = rp.product_report_from(*rows, grain, bill_share=weekly)
+        reports[f"promotion_{grain}"] = rp.promotion_report(promo, grain, sum_rounded=weekly)
     written = sinks.write_reports(reports, out_dir)
     return spark.read.parquet(written["payment_monthly"])

@@ -2,15 +2,11 @@
 
 A receipt belongs to one day, and so do its payments and cancellations. New, late and corrected till records
 therefore change the facts of their own days only. A refresh merges them into the stored raw tables,
-computes the facts of those days again and writes them beside the old ones; a small table names the
-run that counts for each day. Readers see all three fact tables change at once, and a run
-that stops halfway changes nothing for them.
+computes the facts of those days again and replaces them in all three fact tables at once.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +14,10 @@ from tillroll.functions.money import dsum, rnd
 from tillroll.operators import allocation as al
 from tillroll.operators import receipts as rc
 from tillroll.plans.sales_inputs import SalesInputs
-from tillroll.sources import sync
+from tillroll.sources import sinks, sync
 from tillroll.sources.tables import SYNC_TABLES
 
 RAW_TABLES = ("pos_lines", "pos_payments", "pos_cancels")
-_RUNS = "fact_runs"
 
 
 def fact_tables(inputs: SalesInputs) -> dict[str, DataFrame]:
@@ -61,19 +56,14 @@ def refresh_facts(spark: SparkSession, batch: dict[str, DataFrame], root: str) -
         touched |= {r[0] for r in sync.with_partition_day(batch[name], date_col).select(sync.PARTITION).distinct().collect()}
     days = sorted(touched - {sync.UNKNOWN_DAY})
     if days:
-        run = time.time_ns()
-        for name, facts in fact_tables(StoredDays(spark, root, days)).items():
-            (facts.withColumn("day", F.col("business_date")).hint("rebalance", F.col("day")).withColumn("run", F.lit(run))
-             .write.mode("append").partitionBy("day", "run").parquet(f"{root}/{name}"))
-        counted = spark.createDataFrame([(day, run) for day in days], "day string, run long")
-        counted.select(F.to_date("day").alias("day"), "run").coalesce(1).write.mode("append").parquet(f"{root}/{_RUNS}")
+        facts = {name: rows.withColumn("day", F.col("business_date")) for name, rows in fact_tables(StoredDays(spark, root, days)).items()}
+        sinks.replace_parts(facts, root, "day", spark.createDataFrame([(day,) for day in days], "day string").select(F.to_date("day").alias("day")))
     return days
 
 
 def read_facts(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The current rows of one fact table: of each day, those of its last finished run."""
-    last = spark.read.parquet(f"{root}/{_RUNS}").groupBy("day").agg(F.max("run").alias("run"))
-    return spark.read.parquet(f"{root}/{name}").join(F.broadcast(last), ["day", "run"]).drop("day", "run")
+    """The current rows of one fact table."""
+    return sinks.read_parts(spark, root, name, "day").drop("day")
 
 
 def fact_days(spark: SparkSession, root: str, rewritten: list[str]) -> DataFrame:
