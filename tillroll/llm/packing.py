@@ -11,6 +11,7 @@ the rest of other classes.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -31,8 +32,10 @@ SHORT = 256
 SLACK = 0.01
 #: A lane is packed by one task: so many characters and documents at most, on average.
 LANE_CHARS, LANE_DOCS = 16_000_000, 4_000
-#: Words that an encoder knows before it starts afresh.
-_KNOWN = 600_000
+#: Words that an encoder keeps before it forgets those that it no longer meets; it holds twice as many at most.
+_KNOWN = 400_000
+#: Latin letters (without the dotted capital I, which is two letters in lower case), then ASCII signs.
+_LETTERS_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\[-`{-~]*)")
 
 
 def pieces_of(length: int, capacity: int = CAPACITY) -> list[int]:
@@ -47,30 +50,76 @@ def pieces_of(length: int, capacity: int = CAPACITY) -> list[int]:
     return out
 
 
+class _Known(dict):
+    """What was encoded before. When it is full, what isn't used again until it is full once more is forgotten."""
+
+    older: dict = {}
+
+    def recall(self, keys: set) -> list:
+        """The keys that have to be encoded; all others are at hand afterwards."""
+        if len(self) > _KNOWN:
+            self.older = dict(self)
+            self.clear()
+        unknown = []
+        for key in keys:
+            if key in self:
+                continue
+            found = self.older.get(key)
+            if found is None:
+                unknown.append(key)
+            else:
+                self[key] = found
+        return unknown
+
+
 class WordEncoder:
     """Token ids of whole texts by way of their words, each of which is encoded once.
 
-    The vocabulary splits at white space before anything else, so a text's ids are those of
-    its words in a row. Known words are kept up to a fixed number, then forgotten.
+    The vocabulary lower-cases a text, splits it at white space, and then between letters and signs. So a
+    text's ids are those of its words in a row, and those of a word of Latin letters with signs behind it are the ids
+    of both parts. Few different parts make up many different words. Parts of letters are
+    encoded many at a time: their last tokens, which are marked, tell them apart.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.words, self.parts = Tokenizer.from_file(path), _Known(), _Known()
+        # Lower-case letters between spaces need no further preparation.
+        self.for_letters = Tokenizer.from_file(path)
+        self.for_letters.normalizer = normalizers.Sequence([])
+        self.for_letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        if len(self.known) > _KNOWN:
-            self.known = {}
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = [word for word in set().union(*words) if word not in self.known]
-        for i in range(0, len(new), 5000):
-            part = new[i:i + 5000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = array("I", found.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, each)) for each in words]
+        unknown = self.words.recall(set().union(*words))
+        split = [(word, m[1].lower(), m[2]) for word in unknown if (m := _LETTERS_AND_SIGNS.fullmatch(word))]
+        self._learn_letters(self.parts.recall({letters for _, letters, _ in split}))
+        signs = self.parts.recall({signs for _, _, signs in split})
+        self.parts.update(self._encoded(signs))
+        self.words.update({word: self.parts[letters] + self.parts[signs] for word, letters, signs in split})
+        self.words.update(self._encoded([word for word in unknown if word not in self.words]))
+        return [b"".join(map(self.words.__getitem__, each)) for each in words]
+
+    def _encoded(self, some: list[str]) -> dict[str, bytes]:
+        out = {}
+        for i in range(0, len(some), 5000):
+            part = some[i:i + 5000]
+            out.update((word, array("I", found.ids).tobytes()) for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)))
+        return out
+
+    def _learn_letters(self, some: list[str]) -> None:
+        for i in range(0, len(some), 200):
+            part = some[i:i + 200]
+            ids = np.array(self.for_letters.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends, data, start = (np.flatnonzero(self.is_last[ids]) + 1) * 4, ids.tobytes(), 0
+            for word, end in zip(part, ends.tolist(), strict=True):
+                self.parts[word], start = data[start:end], end
 
 
 @lru_cache(maxsize=1)
