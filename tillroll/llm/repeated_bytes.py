@@ -197,5 +197,9 @@ def without_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:
-    """Per document its bytes, the removed ones, their runs, and the SHA-256 of what is kept."""
-    return without_repeated_bytes(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """Per document its bytes, the removed ones, their runs, and the SHA-256 and text of what is kept.
+
+    In the text, characters of which only some bytes were removed show as replacement characters.
+    """
+    kept = F.make_valid_utf8(F.col("kept").cast("string"))
+    return without_repeated_bytes(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), kept.alias("kept_text"))
