@@ -38,11 +38,13 @@ def test_empty_tables_null_ids_and_repeated_rows(spark):
 
 def test_ids_of_words_by_parts_are_those_of_the_whole_text(monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    monkeypatch.setattr(packing, "_WORDS", 50)  # so that words are forgotten and met again
+    monkeypatch.setattr(packing, "_PARTS", 30)
     encode, by_words = Tokenizer.from_file(path).encode, packing.WordEncoder(path)
-    monkeypatch.setattr(packing, "_KNOWN", 50)  # so that words are forgotten and met again
     texts = ["It's it'sx THEY'LL. a''s x's! \u0130stanbul. \u0149a \u017fo \u01c4 e\u0301. \u00d7a a\u00d7 \u00e9\u0301 \u00b2a a\u00b2 a_b a_ _a <|endoftext|>. abc<|endoftext|>",
              "a\tb c\xa0d. e... ...f g.h! 12.5a \u1e9e \u00c5 K \ufb01.", *(t or "" for _, t, _ in corpus(9, 80))]
-    for _ in range(2):
-        for text in texts:
-            assert by_words([text])[0] == np.array(encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-    assert len(by_words.words) < 400
+    texts += [" ".join(chr(97 + (i * k) % 26) * (i % 5 + 1) + chr(97 + i % 26) for i in range(500)) + "." for k in (1, 3, 7)]
+    for size in (1, 3, 1, 40):
+        for at in range(0, len(texts), size):
+            some = texts[at:at + size]
+            assert by_words(some) == [np.array(encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in some]

@@ -21,7 +21,7 @@ def expected(rows, length):
                 gone[k:k + length] = True
         kept = bytes(b for b, g in zip(t, gone) if not g)
         runs = int((gone[:-1] & ~np.r_[False, gone[:-1]][:len(t)]).sum())
-        out.append((i, len(t), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest()))
+        out.append((i, len(t), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace")))
     return sorted(out)
 
 

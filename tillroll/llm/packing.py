@@ -32,8 +32,8 @@ SHORT = 256
 SLACK = 0.01
 #: A lane is packed by one task: so many characters and documents at most, on average.
 LANE_CHARS, LANE_DOCS = 16_000_000, 4_000
-#: Words that an encoder keeps before it forgets those that it no longer meets; it holds twice as many at most.
-_KNOWN = 400_000
+#: Words, and parts of words, that an encoder keeps before it forgets those that it no longer meets. It holds about twice as many.
+_WORDS, _PARTS = 150_000, 700_000
 #: Latin letters (without the dotted capital I, which is two letters in lower case), then ASCII signs.
 _LETTERS_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\[-`{-~]*)")
 
@@ -53,13 +53,18 @@ def pieces_of(length: int, capacity: int = CAPACITY) -> list[int]:
 class _Known(dict):
     """What was encoded before. When it is full, what isn't used again until it is full once more is forgotten."""
 
-    older: dict = {}
+    def __init__(self, most: int):
+        super().__init__()
+        self.most, self.older = most, {}
 
-    def recall(self, keys: set) -> list:
-        """The keys that have to be encoded; all others are at hand afterwards."""
-        if len(self) > _KNOWN:
+    def forget(self) -> None:
+        """Make room, if there is need. Only between calls: in one, everything recalled must stay."""
+        if len(self) > self.most:
             self.older = dict(self)
             self.clear()
+
+    def recall(self, keys: set) -> list:
+        """The keys that have to be encoded; all others are at hand afterwards."""
         unknown = []
         for key in keys:
             if key in self:
@@ -85,7 +90,7 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-        self.tokenizer, self.words, self.parts = Tokenizer.from_file(path), _Known(), _Known()
+        self.tokenizer, self.words, self.parts = Tokenizer.from_file(path), _Known(_WORDS), _Known(_PARTS)
         # Lower-case letters between spaces need no further preparation.
         self.for_letters = Tokenizer.from_file(path)
         self.for_letters.normalizer = normalizers.Sequence([])
@@ -96,6 +101,8 @@ class WordEncoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
+        self.words.forget()
+        self.parts.forget()
         words = [text.replace("\n", " ").split(" ") for text in texts]
         unknown = self.words.recall(set().union(*words))
         split = [(word, m[1].lower(), m[2]) for word in unknown if (m := _LETTERS_AND_SIGNS.fullmatch(word))]
