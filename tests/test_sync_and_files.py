@@ -8,7 +8,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from tillroll.sources import snapshots, sync
+from tillroll.sources import sinks, snapshots, sync
 from tillroll.sources.tables import POS_LINES
 from tillroll.sources.workbook import workbook_cells_from_files
 from tillroll.streaming import merge as st
@@ -69,6 +69,35 @@ def test_a_date_as_upper_bound_includes_its_day(spark):
     assert [r.sales_no for r in sync.extract_range(rows, "c_date", until=dt.date(2024, 3, 2)).collect()] == ["1"]
 
 
+def test_only_changed_months_are_extracted_again(spark, scratch):
+    store, extracts = os.path.join(scratch, "store"), os.path.join(scratch, "extracts")
+
+    def sold(no: str, month: int, day: int = 5):
+        ts = dt.datetime(2024, month, day, 12)
+        return ("SRC_QUICK", "S", no, "I1", "Ramen", None, "N", 1.0, 10.0, 10.0, 0.0, 0.0, 0.0, 0.9, ts, ts)
+
+    def refreshed(*rows) -> list[str]:
+        if rows:
+            sync.upsert_day_partitions(lines(spark, list(rows)), store, POS_LINES, "c_date")
+        return sync.refresh_changed_months(spark, store, POS_LINES, extracts)
+
+    assert refreshed(sold("1", 1), sold("2", 1, 31), sold("3", 2), row("S", "4", None)) == ["2024-01", "2024-02"]
+    assert refreshed() == []
+    assert refreshed(sold("5", 2, 29), sold("6", 12, 31)) == ["2024-02", "2024-12"]
+    assert len(glob.glob(f"{extracts}/extracts/month=2024-01/run=*")) == 1
+    stored = sinks.read_parts(spark, extracts, "extracts", "month")
+    assert sorted((str(r.month)[:7], r.sales_no) for r in stored.collect()) == [
+        ("2024-01", "1"), ("2024-01", "2"), ("2024-02", "3"), ("2024-02", "5"), ("2024-12", "6")]
+
+
+def test_month_bounds_reach_the_scan(spark, scratch):
+    lines(spark, [row("S", "1", 1)]).write.parquet(f"{scratch}/l")
+    plan = spark.read.parquet(f"{scratch}/l").where(sync.in_months("c_date", ["2024-03", "2024-12"]))
+    assert plan.count() == 1 and "2025-01-01" in plan._jdf.queryExecution().optimizedPlan().toString()
+    plan = plan._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(c_date,2024-03-01" in plan
+
+
 def test_repair_keeps_the_good_rows_of_a_broken_day(spark, scratch):
     store = os.path.join(scratch, "store")
     source = lines(spark, [row("S", "1", 1), row("S", "2", 2)])

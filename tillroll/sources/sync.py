@@ -16,10 +16,11 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.sources import sinks
 from tillroll.sources.snapshots import exists
 from tillroll.sources.tables import conformed, union_sources
 
@@ -145,6 +146,16 @@ def sync_table(spark: SparkSession, source: DataFrame, store_path: str, schema:
     return read_store(spark, store_path, schema)
 
 
+def in_months(date_col: str, months: list[str]) -> Column:
+    """Is the date in one of the months ('YYYY-MM')? Written as date bounds, which reach the scan."""
+    found = F.lit(False)
+    for month in months:
+        first = dt.date.fromisoformat(f"{month}-01")
+        after = dt.date(first.year + first.month // 12, first.month % 12 + 1, 1)
+        found = found | ((F.col(date_col) >= F.lit(first)) & (F.col(date_col) < F.lit(after)))
+    return found
+
+
 def month_plan(lines: DataFrame, date_from: dt.date, date_to: dt.date, existing_months: list[str],
                date_col: str = "c_date") -> DataFrame:
     """Monthly extracts to rebuild: months the synced range touches, and months with data
@@ -158,7 +169,7 @@ def month_plan(lines: DataFrame, date_from: dt.date, date_to: dt.date, existing_
     month = F.date_format(date_col, "yyyy-MM")
     built = [x for x in existing_months if x not in touched]
     counts = (
-        lines.where(F.col(date_col).isNotNull() & ~month.isin(built)).distinct()
+        lines.where(F.col(date_col).isNotNull() & ~in_months(date_col, built)).distinct()
         .groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("line_rows"))
     )
     t = spark.createDataFrame([(x,) for x in touched], "month string").withColumn("reason", F.lit("touched"))
@@ -172,12 +183,42 @@ def month_plan(lines: DataFrame, date_from: dt.date, date_to: dt.date, existing_
 
 def refresh_months(lines: DataFrame, plan: DataFrame, extract_path: str, date_col: str = "c_date") -> None:
     """Rewrite the monthly extracts listed in ``plan`` only; other months stay untouched."""
-    rows = lines.where(F.col(date_col).isNotNull()).withColumn("month", F.date_format(date_col, "yyyy-MM"))
-    listed = rows.join(plan.select("month"), "month", "left_semi").distinct()
+    months = [r.month for r in plan.select("month").distinct().collect()]  # one text a month
+    listed = lines.where(in_months(date_col, months)).withColumn("month", F.date_format(date_col, "yyyy-MM")).distinct()
     (listed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(extract_path))
 
 
+def month_fingerprints(spark: SparkSession, store_path: str) -> DataFrame:
+    """A fingerprint of each month of a day-partitioned store, from the names, sizes and times of its files.
+
+    Nothing is read but the list of files. Undated rows belong to no month.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(store_path)
+    month = F.substring(F.col(PARTITION).cast("string"), 1, 7)
+    return files.where(F.col(PARTITION).cast("string") != UNKNOWN_DAY).groupBy(month.alias("month")).agg(
+        F.sha2(F.array_join(F.array_sort(F.collect_list(F.concat_ws(" ", "path", "length", "modificationTime"))), ","), 256).alias("fingerprint"))
+
+
+def refresh_changed_months(spark: SparkSession, store_path: str, schema: T.StructType, extract_path: str) -> list[str]:
+    """Bring the monthly extracts under ``extract_path`` in line with the store; returns the months rewritten.
+
+    A written table holds the fingerprint of each month at its last extract. Months whose files are as they
+    were are neither read nor written. Read the extracts with ``sinks.read_parts(spark, extract_path, "extracts", "month")``.
+    """
+    now = month_fingerprints(spark, store_path)
+    if exists(spark, f"{extract_path}/_runs"):
+        now = now.join(sinks.read_parts(spark, extract_path, "fingerprints", "month"), ["month", "fingerprint"], "left_anti")
+    changed = now.collect()  # two texts a month
+    if changed:
+        months = [r.month for r in changed]
+        days = F.substring(PARTITION, 1, 7).isin(months)
+        tables = {"extracts": read_store(spark, store_path, schema).where(days).withColumn("month", F.substring(PARTITION, 1, 7)).drop(PARTITION),
+                  "fingerprints": spark.createDataFrame([tuple(r) for r in changed], "month string, fingerprint string")}
+        sinks.replace_parts(tables, extract_path, "month", tables["fingerprints"])
+    return sorted(r.month for r in changed)
+
+
 FILE_CHECK_SCHEMA = "path string, partition_day string, length long, readable boolean, error string"
 
 
