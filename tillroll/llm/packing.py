@@ -33,7 +33,7 @@ SLACK = 0.01
 #: A lane is packed by one task: so many characters and documents at most, on average.
 LANE_CHARS, LANE_DOCS = 16_000_000, 4_000
 #: Words, and parts of words, that an encoder keeps before it forgets those that it no longer meets. It holds about twice as many.
-_WORDS, _PARTS = 150_000, 700_000
+_WORDS, _PARTS = 100_000, 300_000
 #: Latin letters (without the dotted capital I, which is two letters in lower case), then ASCII signs.
 _LETTERS_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\[-`{-~]*)")
 
