@@ -1,12 +1,10 @@
 """Views of the sales lines, each against plain Python over the same lines."""
 
 import collections
-import datetime as dt
 import itertools
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillroll.plans import journal_jobs as jj
 from tillroll.plans import sales_jobs as sj

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import iso_week_label, month_label, period_label
+from tillroll.functions.calendar import iso_week_label, period_label
 from tillroll.functions.money import dec, dsum, format_measure, ratio, rnd
 from tillroll.functions.rules import brand_of, discount_qty
 from tillroll.functions.text import utrim

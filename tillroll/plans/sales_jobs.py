@@ -18,7 +18,7 @@ from tillroll.operators import allocation as al
 from tillroll.operators import receipts as rc
 from tillroll.operators import reports as rp
 from tillroll.operators import sales as sl
-from tillroll.operators.sales import RK, SalesFilter
+from tillroll.operators.sales import SalesFilter
 from tillroll.plans.sales_inputs import SalesInputs
 from tillroll.session import work_dir
 from tillroll.sources import sinks
