@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import iso_week_label, month_label, week_range_label, day_label
@@ -369,14 +369,18 @@ def detail_report(kept: DataFrame, payments: DataFrame, items: DataFrame) -> Dat
     )
 
 
+def display_text(df: DataFrame, columns: list[str] | None = None) -> Column:
+    """All columns as displayed, in lower case, joined by spaces."""
+    return F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns or df.columns]))
+
+
 def search_rows(df: DataFrame, text: str, columns: list[str] | None = None, mode: str = "tokens") -> DataFrame:
     """Rows whose lower-cased, space-joined display text holds the search text.
 
     mode 'tokens': every white-space separated token; 'phrase': the whole text;
     'loose': every token, with punctuation ignored on both sides.
     """
-    cols = columns or df.columns
-    hay = F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]))
+    hay = display_text(df, columns)
     query = (text or "").lower()
     if mode == "phrase":
         return df.where(hay.contains(query.strip())) if query.strip() else df

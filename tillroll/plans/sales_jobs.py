@@ -8,6 +8,7 @@ filters can be passed programmatically.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tillroll.operators import sales as sl
 from tillroll.operators.sales import SalesFilter
 from tillroll.plans.sales_inputs import SalesInputs
 from tillroll.session import work_dir
-from tillroll.sources import sinks
+from tillroll.sources import search_index, sinks
 
 # The analyst's standing report view: two outlets, Friday to Sunday, paid by VISA or cash.
 ANALYST_FILTER = SalesFilter(
@@ -33,6 +34,8 @@ PANEL_FILTER = SalesFilter(
     date_from=dt.date(2024, 2, 1), date_to=dt.date(2024, 3, 31), outlets=("Amberfield Plaza",), payments=("VISA",),
 )
 SEARCH_TEXT = "spicy Ramen visa"
+# Searches that the analyst runs again and again.
+SAVED_SEARCHES = (SEARCH_TEXT, "2024-02-14 plaza", "staff meal", "voucher 100")
 TENDER_ANALYSIS = ("GRABPAY", "NETS")
 AVERAGE_RANGE = (dt.date(2024, 2, 1), dt.date(2024, 2, 29))
 
@@ -160,6 +163,18 @@ def search_lines(spark: SparkSession, data_dir: str, text: str = SEARCH_TEXT) ->
     return sl.search_rows(detail_report(spark, data_dir), text)
 
 
+def saved_searches(spark: SparkSession, data_dir: str, texts=SAVED_SEARCHES, out_dir: str | None = None) -> DataFrame:
+    """The detail lines that each saved search finds, with its text in column ``search``.
+
+    The detail report is stored once under ``out_dir``, with an index of its words; each search then reads only days
+    that hold all its tokens.
+    """
+    root = out_dir or work_dir(spark, "searchable_lines", fresh=True)
+    search_index.store_days(detail_report(spark, data_dir), root, "date")
+    found = [search_index.search(spark, root, text).select(F.lit(text).alias("search"), "*") for text in texts]
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 def report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sl.report_totals(detail_report(spark, data_dir))
 

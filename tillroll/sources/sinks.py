@@ -87,18 +87,22 @@ def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/version={max(done)}")
 
 
-def replace_parts(tables: dict[str, DataFrame], root: str, part: str, parts: DataFrame, within: dict[str, list[str]] | None = None) -> None:
+def replace_parts(tables: dict[str, DataFrame], root: str, part: str, parts: DataFrame, within: dict[str, list[str]] | None = None,
+                  order: dict[str, list[str]] | None = None) -> None:
     """Replace some parts (days, files) of several tables at once; all others stay as they are.
 
     ``parts`` names the parts in column ``part``; one for which a table has no rows is empty from now on. Rows
     are written beside the old ones, then a small table names the run that counts for each part: readers
     see all tables change together, and a run that stops halfway changes nothing for them.
-    ``within`` splits a table's parts further, by the columns given for its name.
+    ``within`` splits a table's parts further, by the columns given for its name; ``order`` sorts the rows of its files.
     """
     run = F.lit(time.time_ns())
     for name, df in tables.items():
-        (df.hint("rebalance", F.col(part)).withColumn("run", run).write.mode("append")
-         .partitionBy(part, "run", *(within or {}).get(name, [])).parquet(f"{root}/{name}"))
+        folders = [part, "run", *(within or {}).get(name, [])]
+        rows = df.hint("rebalance", F.col(part)).withColumn("run", run)
+        if order and name in order:
+            rows = rows.sortWithinPartitions(*folders, *order[name])
+        rows.write.mode("append").partitionBy(*folders).parquet(f"{root}/{name}")
     parts.select(part).distinct().withColumn("run", run).coalesce(1).write.mode("append").parquet(f"{root}/_runs")
 
 
