@@ -121,7 +121,7 @@ def line_tax(source: Column | str, take_away: Column | str, tax: Column | str) -
     """Tax deducted from a line's net: 0 on dine-in lines of takeaway-only sources."""
     source, take_away, tax = col_of(source), col_of(take_away), col_of(tax)
     only_takeaway = _source_flag(source, "line_tax_on_takeaway_only", True)
-    return F.when(only_takeaway & (take_away == "N"), F.lit(0.0)).otherwise(tax)
+    return F.when(only_takeaway & (take_away == "N"), F.lit(0)).otherwise(tax)  # keeps the type of the tax
 
 
 def discount_qty(source: Column | str, qty: Column | str) -> Column:

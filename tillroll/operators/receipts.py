@@ -19,7 +19,7 @@ def receipt_totals(kept: DataFrame) -> DataFrame:
     """Per kept receipt: line net sales and tax (decimal), source = greatest of its lines."""
     return kept.groupBy(*RK).agg(
         F.max("source_database").alias("source_database"),
-        F.sum(line_net(kept)).alias("net_total"),
+        dec(F.sum(line_net(kept))).alias("net_total"),
         dsum("tax_amt").alias("tax_total"),
     )
 
