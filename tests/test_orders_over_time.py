@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from test_sync_and_files import xlsx_bytes
 from tillroll.operators import procurement as pr
+from tillroll.operators import scans
 from tillroll.plans import procurement_jobs as pj
 from tillroll.streaming.merge import append_new
 
@@ -126,3 +127,32 @@ def test_workbook_files_are_read_or_set_aside(spark, scratch):
         (1, "Dunmore_Week11.XLSX", "Harbor", "Dunmore", "HARBOR", "Tea", monday, 4.0)]
     assert {r.file_id for r in spark.read.parquet(f"{scratch}/out/unreadable_files").collect()} == {2, 5}
     assert spark.read.parquet(f"{scratch}/out/cells").select("file_id").distinct().count() == 1
+
+
+CELLS = "file string, sheet string, visible boolean, row_no int, col_no int, text string, num double, ts timestamp_ntz, fill string"
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cells_are_never_sent_whole_to_every_task(spark):
+    cells = spark.createDataFrame(form("A_1.xlsx", "Fish", 2.0), CELLS)
+    assert "Broadcast" not in plan_of(pr.form_lines(cells, 2024))
+    assert "Broadcast" not in plan_of(pr.order_lines(cells, pr.sheets_with_orders(cells, MONDAY), MONDAY))
+
+
+def test_more_cells_take_more_tasks(spark, monkeypatch):
+    cells = spark.createDataFrame(form("A_1.xlsx", "Fish", 2.0) + form("B_1.xlsx", "Fish", 2.0), CELLS)
+    monkeypatch.setattr(scans, "ROWS_PER_TASK", 2)
+    for sheets in (pr.sheets_with_orders(cells, MONDAY), pr.sheets_by_week(cells, 2024)):
+        assert re.search(r"hashpartitioning\(file#\d+, sheet#\d+, 7\), REPARTITION_BY_NUM", plan_of(sheets))
+        assert sheets.count() == 2
+
+
+def test_file_match_reads_order_forms_once(spark, scratch):
+    spark.createDataFrame(form("A_1.xlsx", "Fish", 2.0), CELLS).write.parquet(f"{scratch}/workbook_cells.parquet")
+    spark.createDataFrame([("Fish",)], "supplier string").write.parquet(f"{scratch}/supplier_contacts.parquet")
+    matches = pj.supplier_file_match(spark, scratch)
+    assert not [f for f in matches.inputFiles() if "workbook_cells" in f]
+    assert [r.supplier for r in matches.collect()] == ["Fish"]
