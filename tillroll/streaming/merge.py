@@ -69,7 +69,7 @@ def append_new(rows: DataFrame, table_path: str, key: list[str], date_col: str)
         days = [r[0] for r in new.select("day").distinct().collect()]  # calendar days, so few
         known = F.col("day").isin([d for d in days if d]) | F.lit(None in days) & F.col("day").isNull()
         new = new.join(spark.read.parquet(table_path).where(known).select(*key), key, "left_anti")
-    new.write.mode("append").partitionBy("day").parquet(table_path)
+    new.hint("rebalance", F.col("day")).write.mode("append").partitionBy("day").parquet(table_path)  # few files a day
 
 
 def mail_intake_stream(spark: SparkSession, messages_dir: str, outlets: DataFrame, table_path: str,
