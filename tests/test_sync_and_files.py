@@ -9,7 +9,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from tillroll.sources import sinks, snapshots, sync
-from tillroll.sources.tables import POS_LINES
+from tillroll.sources.tables import MAIL_MESSAGES, POS_LINES
 from tillroll.sources.workbook import workbook_cells_from_files
 from tillroll.streaming import merge as st
 
@@ -128,6 +128,16 @@ def test_a_table_of_part_files_is_streamed(spark, scratch):
     lines(spark, [row("S", "1", 1), row("S", "2", 2)]).repartition(2).write.parquet(os.path.join(scratch, "in", "pos_lines.parquet"))
     out = st.merge_lines_stream(spark, os.path.join(scratch, "in"), os.path.join(scratch, "s"), os.path.join(scratch, "c"), "pos_lines.parquet")
     assert out.count() == 2
+    assert [f for f in os.listdir(os.path.join(scratch, "c", "commits")) if f.isdigit()] == ["0"]  # a backlog is merged once
+
+
+def test_waiting_mail_is_taken_in_once(spark, scratch):
+    mail = [(i, "a@example.com", None, None, None, dt.datetime(2024, 3, i), [("order.xlsx", None)]) for i in (1, 2)]  # made up
+    spark.createDataFrame(mail, MAIL_MESSAGES).repartition(2).write.parquet(os.path.join(scratch, "in", "mail.parquet"))
+    outlets = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "outlets.parquet"))
+    out = st.mail_intake_stream(spark, os.path.join(scratch, "in"), outlets, os.path.join(scratch, "t"), os.path.join(scratch, "c"), "mail.parquet")
+    assert out.count() == 2
+    assert [f for f in os.listdir(os.path.join(scratch, "c", "commits")) if f.isdigit()] == ["0"]
 
 
 def test_stream_merge_restarts_without_loss_or_repeats(spark, scratch):

@@ -5,6 +5,9 @@ checkpoint in the shared folder. If a batch is replayed after a failure or a
 restart, the merge finds its rows already present, so nothing is lost or
 repeated. No watermark is used: a late row is merged into its own day however
 late it arrives, because the merge reads back only the days a batch touches.
+
+Rows of any day can be in any file, so a merge may rewrite the whole store. All files that
+wait are therefore one batch, unless a limit is given: a backlog is merged once, not once for each file.
 """
 
 from __future__ import annotations
@@ -20,16 +23,18 @@ from tillroll.sources.snapshots import exists, list_dirs
 from tillroll.sources.tables import MAIL_MESSAGES, POS_LINES
 
 
-def _file_stream(spark: SparkSession, schema, source_dir: str, file_glob: str, max_files: int) -> DataFrame:
+def _file_stream(spark: SparkSession, schema, source_dir: str, file_glob: str, max_files: int | None) -> DataFrame:
     """Stream the files of a folder; a table that is itself a folder of part files is streamed from there."""
     if file_glob in list_dirs(spark, source_dir):
         source_dir, file_glob = f"{source_dir}/{file_glob}", "*.parquet"
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", file_glob).parquet(source_dir))
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(source_dir)
 
 
 def merge_lines_stream(spark: SparkSession, source_dir: str, store_path: str, checkpoint: str,
-                       file_glob: str = "*.parquet", max_files_per_trigger: int = 1) -> DataFrame:
+                       file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge point-of-sale lines arriving as Parquet files into the day-partitioned store.
 
     Runs until the files present are processed (``availableNow``) and returns the store.
@@ -73,7 +78,7 @@ def append_new(rows: DataFrame, table_path: str, key: list[str], date_col: str)
 
 
 def mail_intake_stream(spark: SparkSession, messages_dir: str, outlets: DataFrame, table_path: str,
-                       checkpoint: str, file_glob: str = "*.parquet", max_files_per_trigger: int = 1) -> DataFrame:
+                       checkpoint: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Record every spreadsheet attachment of arriving mail once, with its outlet."""
     outlets_clean = ms.outlet_master_clean(outlets)
     stream = _file_stream(spark, MAIL_MESSAGES, messages_dir, file_glob, max_files_per_trigger)
