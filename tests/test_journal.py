@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from tillroll.operators import journal as jr
+from tillroll.operators import scans
 from tillroll.operators.scans import carry_forward
 from tillroll.sources.tables import JOURNAL_ROWS
 
@@ -59,7 +60,7 @@ ROWS = {
 }
 
 
-def journal(spark):
+def journal(spark, stage_dir=None):
     rows = [(f, i + 1, c) for f, rs in ROWS.items() for i, c in enumerate(rs)]
     raw = spark.createDataFrame(rows, JOURNAL_ROWS)
     stock = spark.createDataFrame(
@@ -67,7 +68,7 @@ def journal(spark):
          (4, "SK1", "Takeaway Pack", "TAKEAWAY", "Tea")],
         "row_no long, stock string, dept string, ac_group string, descrip1 string")
     outlets = spark.createDataFrame([("D01", " 101 ", "Amberfield Plaza")], "code string, pos_code string, pos_store string")
-    return jr.JournalParse(raw, stock, outlets)
+    return jr.JournalParse(raw, stock, outlets, stage_dir)
 
 
 def test_segments_and_headers(spark):
@@ -101,6 +102,24 @@ def test_lines_charges_and_receipts(spark):
     assert j2[2].category_code == "KITCHEN"
 
 
+def test_tasks_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(scans, "ROWS_PER_TASK", 1)
+    p = journal(spark)
+    rows = sum(map(len, ROWS.values()))
+    for step in (p.segments, p.lines, p.final_lines):
+        assert step.rdd.getNumPartitions() >= rows
+
+
+def test_written_steps_give_the_same_results(spark, scratch, monkeypatch):
+    # Made up for this test: receipts that open right after one another, and one without a second row.
+    more = [cells("102-A000001", None, "T001"), cells("102-A000002", None, "2024-01-08 09:00:00"), cells(None, None), cells("102-A000003")]
+    monkeypatch.setitem(ROWS, "j3.xlsx", more)
+    plain, written = journal(spark), journal(spark, scratch)
+    for step in ("headers", "summary", "final_lines", "payments"):
+        a, b = (sorted(map(repr, getattr(p, step).collect())) for p in (plain, written))
+        assert a == b and a
+
+
 def test_carry_forward_matches_brute_force(spark):
     rnd = random.Random(7)
     rows = []
