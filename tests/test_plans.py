@@ -2,7 +2,8 @@
 
 import os
 
-from tillroll.plans import journal_jobs, sales_jobs
+from tillroll.plans import journal_jobs, sales_jobs, stored_facts
+from tillroll.plans.sales_inputs import SalesInputs
 
 
 def plan_of(df) -> str:
@@ -27,3 +28,9 @@ def test_reports_have_no_python_and_no_single_partition(spark, data_root):
         plan = plan_of(job(spark, d))
         for bad in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "SinglePartition"):
             assert bad not in plan, (job.__name__, bad)
+
+
+def test_facts_read_the_kept_lines_as_written(spark, data_root):
+    facts = stored_facts.fact_tables(SalesInputs(spark, os.path.join(data_root, "sf0.001")))
+    for name, rows in facts.items():
+        assert "LeftAnti" not in plan_of(rows), name

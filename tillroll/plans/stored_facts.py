@@ -14,6 +14,7 @@ from tillroll.functions.money import dsum, rnd
 from tillroll.operators import allocation as al
 from tillroll.operators import receipts as rc
 from tillroll.plans.sales_inputs import SalesInputs
+from tillroll.session import work_dir
 from tillroll.sources import sinks, sync
 from tillroll.sources.tables import SYNC_TABLES
 
@@ -21,7 +22,8 @@ RAW_TABLES = ("pos_lines", "pos_payments", "pos_cancels")
 
 
 def fact_tables(inputs: SalesInputs) -> dict[str, DataFrame]:
-    """The three fact tables of the given sales inputs."""
+    """The three fact tables of the given sales inputs, whose kept lines are worked out once for all."""
+    inputs.stage(work_dir(inputs.spark, "intermediate", fresh=True))
     return {
         "receipt_facts": rc.receipt_net_view(inputs.net),
         "payment_facts": al.cash_residual_view(inputs.cash_allocation),
