@@ -5,13 +5,15 @@ import datetime as dt
 import glob
 import os
 import re
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators.sales import search_rows
 from tillroll.plans import sales_jobs as sj
-from tillroll.sources import search_index
+from tillroll.sources import search_index, sinks
 
 SCHEMA = "date date, outlet string, item string, qty double"
 FIRST, SECOND, THIRD = (dt.date(2024, 1, d) for d in (1, 2, 3))
@@ -72,3 +74,10 @@ def test_saved_searches(spark, data_root):
     detail = sj.detail_report(spark, folder)
     want = collections.Counter((text, *r) for text in sj.SAVED_SEARCHES for r in search_rows(detail, text).collect())
     assert collections.Counter(tuple(r) for r in found) == want and want
+
+
+def test_lines_and_their_words_come_from_one_pass(spark, scratch):
+    ticket = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()
+    search_index.store_days(spark.range(5).select(F.lit(FIRST).alias("date"), ticket().alias("ticket")), scratch, "date")
+    for line in sinks.read_parts(spark, scratch, "lines", "day").collect():
+        assert search_index.search(spark, scratch, line.ticket).count() == 1

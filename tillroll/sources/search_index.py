@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.sales import display_text, search_rows
+from tillroll.session import work_dir
 from tillroll.sources import sinks
 
 #: Characters kept of each ending. Longer tokens are looked up by their start; the lines decide.
@@ -18,8 +19,12 @@ ENDING = 24
 
 
 def word_endings(rows: DataFrame, day: str) -> DataFrame:
-    """Each distinct ending of the words shown in ``rows``, once a day."""
-    words = rows.select(day, F.explode(F.array_distinct(F.split(display_text(rows), " "))).alias("word")).where("word <> ''").distinct()
+    """Each distinct ending of the words shown in ``rows``, once a day.
+
+    Most values repeat on a day, so each is split into words only once. No word spans two columns.
+    """
+    values = rows.select(day, F.explode(F.array(*[F.col(c).cast("string") for c in rows.columns])).alias("value")).distinct()
+    words = values.select(day, F.explode(F.split(display_text(values, ["value"]), " ")).alias("word")).where("word <> ''").distinct()
     starts = F.sequence(F.lit(1), F.char_length("word"))
     return words.select(day, F.explode(F.transform(starts, lambda i: F.substring("word", i, F.lit(ENDING)))).alias("ending")).distinct()
 
@@ -27,8 +32,10 @@ def word_endings(rows: DataFrame, day: str) -> DataFrame:
 def store_days(rows: DataFrame, root: str, day: str) -> None:
     """Store ``rows`` for searches under ``root``; the days in them replace what was stored for these days.
 
-    ``day`` names the date column. It must be filled in every row.
+    ``day`` names the date column. It must be filled in every row. The rows are worked out once: their words and
+    days come from what was written.
     """
+    rows = sinks.materialize(rows, work_dir(rows.sparkSession, "intermediate", fresh=True))
     part = rows.withColumn("day", F.col(day))
     endings = word_endings(rows, day).withColumnRenamed(day, "day")
     sinks.replace_parts({"lines": part, "endings": endings}, root, "day", part, order={"endings": ["ending"]})
