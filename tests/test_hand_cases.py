@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import sheet_date, week_range_label
 from tillroll.functions.rules import canonical_payment
-from tillroll.functions.text import parse_amount
+from tillroll.functions.text import parse_amount, utrim, utrim_column
 from tillroll.operators import allocation as al
 from tillroll.operators import journal as jr
 from tillroll.operators import masters as ms
@@ -198,3 +198,10 @@ def test_report_sort_reads_display_numbers(spark):
     df = spark.createDataFrame([("a", "$ 1,234"), ("b", "$ 99"), ("c", "$ 1,000.5")], "outlet string, sales string")
     out = [(r.position, r.outlet) for r in rp.sort_report(df, "sales", ascending=False).collect()]
     assert sorted(out) == [(1, "a"), (2, "c"), (3, "b")]
+
+
+def test_columns_are_trimmed_like_any_text(spark):
+    texts = ["a", "a b", " a", "a\t", "\u3000a\u3000", "é", "é ", " \x7f", "~", "!", "\x1fa", "a\x85", "", " ", None, "茶 ", "a茶", "茶a\u00a0"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", utrim_column("t").alias("got"), utrim("t").alias("want")).collect()
+    for r in rows:
+        assert r.got == r.want == (r.t if r.t is None else r.t.strip())
