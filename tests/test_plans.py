@@ -2,6 +2,7 @@
 
 import os
 
+from tillroll.operators.scans import carry_forward
 from tillroll.plans import journal_jobs, sales_jobs, stored_facts
 from tillroll.plans.sales_inputs import SalesInputs
 
@@ -34,3 +35,18 @@ def test_facts_read_the_kept_lines_as_written(spark, data_root):
     facts = stored_facts.fact_tables(SalesInputs(spark, os.path.join(data_root, "sf0.001")))
     for name, rows in facts.items():
         assert "LeftAnti" not in plan_of(rows), name
+
+
+def below(plan: str, operator: str) -> list[str]:
+    """For each line of a plan that names the operator: the lines of its inputs."""
+    lines = plan.splitlines()
+    depth = [next((i for i, c in enumerate(x) if c.isalpha()), 0) for x in lines]
+    found = [i for i, x in enumerate(lines) if operator in x]
+    ends = [next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines)) for i in found]
+    return ["\n".join(lines[i + 1:end]) for i, end in zip(found, ends)]
+
+
+def test_markers_are_dealt_out_before_they_are_sorted(spark):
+    rows = spark.range(10).selectExpr("'a' part", "id pos", "if(id % 3 = 0, struct(id r, 'x' no), null) mark")
+    inputs = below(plan_of(carry_forward(rows, ["part"], "pos", "mark", tasks=3)), "SortAggregate")
+    assert inputs and all("Exchange" in x for x in inputs)
