@@ -2,6 +2,7 @@
 
 import os
 
+from tillroll.operators import allocation, sales
 from tillroll.operators.scans import carry_forward
 from tillroll.plans import journal_jobs, sales_jobs, stored_facts
 from tillroll.plans.sales_inputs import SalesInputs
@@ -50,3 +51,14 @@ def test_markers_are_dealt_out_before_they_are_sorted(spark):
     rows = spark.range(10).selectExpr("'a' part", "id pos", "if(id % 3 = 0, struct(id r, 'x' no), null) mark")
     inputs = below(plan_of(carry_forward(rows, ["part"], "pos", "mark", tasks=3)), "SortAggregate")
     assert inputs and all("Exchange" in x for x in inputs)
+
+
+def test_tenders_are_named_while_read_and_read_once(spark):
+    raw = spark.range(1).selectExpr("'a' source_database", "'s' store_name", "'1' sales_no", "string(id) payment_name", "1D tender_amt", "timestamp_ntz'2024-01-01' c_date")
+    assert "AS payment_type" in plan_of(sales.clean_payments(raw)).partition("Exchange")[2]
+    keys = ["'s' store_name", "'1' sales_no", "date'2024-01-01' business_date"]
+    net = spark.range(1).selectExpr(*keys, "cast(5 as decimal(38,6)) net_sales")
+    tenders = spark.range(1).selectExpr(*keys, "'VISA' payment_type", "cast(3 as decimal(38,6)) tender", "cast(3 as decimal(38,6)) non_cash_total")
+    allocated = allocation.cash_residual_allocation(net, tenders)
+    assert plan_of(allocated).count("Range (") == 2
+    assert sorted((r.payment_type, r.allocated) for r in allocated.collect()) == [("CASH", 2.0), ("VISA", 3.0)]
